@@ -40,7 +40,7 @@ def is_compact_time(battle_time) -> Column:
 def utc_day(battle_time) -> Column:
     """UTC date of a compact battle time, independent of the session time zone."""
     s = _c(battle_time)
-    return F.when(is_compact_time(s), F.try_to_date(F.substring(s, 1, 8), F.lit("yyyyMMdd")))
+    return F.when(is_compact_time(s), F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd"))
 
 
 def utc_hour(ts) -> Column:
