@@ -60,7 +60,7 @@ def battle_key(battle_time="battleTime", team="team", opponent="opponent") -> Co
     The key is the same for every copy of a battle: re-fetches, the
     opponent's log with the sides swapped, and repeated rows.
     """
-    tags = F.array_sort(F.concat(side_tags(team), side_tags(opponent)))
+    tags = F.array_sort(F.concat(F.coalesce(side_tags(team), F.array()), F.coalesce(side_tags(opponent), F.array())))
     return F.concat(_c(battle_time), F.lit("|"), F.array_join(tags, ","))
 
 

@@ -1,8 +1,8 @@
 -- Common table expressions: keyed records, distinct battles, player-battles, decks.
 keyed AS (
     SELECT *,
-           battleTime || '|' || array_to_string(list_sort(list_transform(team, lambda p: p.tag)
-                                                          || list_transform(opponent, lambda p: p.tag)), ',') AS battle_key,
+           battleTime || '|' || array_to_string(list_sort(coalesce(list_transform(team, lambda p: p.tag), [])
+                                                          || coalesce(list_transform(opponent, lambda p: p.tag), [])), ',') AS battle_key,
            try_strptime(battleTime, '%Y%m%dT%H%M%S.%gZ') AS battle_time
     FROM battles
     WHERE regexp_full_match(battleTime, '[0-9]{8}T[0-9]{6}\.[0-9]{3}Z')
