@@ -59,9 +59,27 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
         return fallback.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """Folder for tables and streaming state that jobs write on their own.
+
+    This is the cluster's shared ``spark.checkpoint.dir``.  Only a session
+    running in local mode without that setting falls back to a fresh local
+    temporary folder, which is then recorded as its checkpoint folder.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise
+        import tempfile
+
+        return ensure_checkpoint_root(spark, tempfile.mkdtemp(prefix="battlelake-work-"))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``purpose``."""
-    return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+    return f"{work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
 def checkpoint(df):
