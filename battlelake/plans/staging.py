@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from battlelake.functions.battle import card_sequence
 from battlelake.operators.keys import with_dense_rank, with_hash_key
-from battlelake.operators.pairing import zip_shortest
 from battlelake.operators.reshape import (
     array_to_columns,
     drop_columns,
@@ -22,7 +21,7 @@ from battlelake.operators.reshape import (
     flatten_structs,
     select_columns,
 )
-from battlelake.schema import BATTLE_COLUMNS, CARD_COLUMNS, PLAYER_COLUMNS, STAGED_COLUMNS, TEAM_CARD_COLUMNS, side_columns
+from battlelake.schema import BATTLE_COLUMNS, CARD, PLAYER_COLUMNS, STAGED_COLUMNS, TEAM_CARD_COLUMNS, side_columns
 from battlelake.sources import tables
 
 # Player fields of a side, as functions of the player struct, in table order.
@@ -69,15 +68,40 @@ def battle_fields(battles: DataFrame) -> list[Column]:
     return out
 
 
-def _side_entry_columns(entry: Column, side: str) -> list[Column]:
-    player = [entry[n].alias(f"{side}_{n}") for n in PLAYER_COLUMNS]
-    card = [fn(entry["card"]).alias(f"{side}_{n}") for n, fn in CARD_FIELDS.items()]
-    return player + card
+def side_cards(side: str) -> Column:
+    """A side's card sequence: each player's cards in order, players in array order (null cards add none)."""
+    empty = F.array().cast(T.ArrayType(CARD))
+    return F.flatten(F.transform(F.col(side), lambda p: F.coalesce(p["cards"], empty)))
 
 
-def side_sequence(side: str) -> Column:
-    """A side's card sequence with the owning player's staged fields on every card."""
-    return card_sequence(F.col(side), PLAYER_FIELDS)
+def side_owners(side: str) -> Column:
+    """For each card of :func:`side_cards`, the index of the player holding it."""
+    return F.flatten(F.transform(F.col(side), lambda p, i: F.array_repeat(
+        i, F.greatest(F.coalesce(F.size(p["cards"]), F.lit(0)), F.lit(0)))))
+
+
+def _paired(src: DataFrame, keep: list) -> DataFrame:
+    """Records with their card pairs, one row per pair: ``pair`` = (ti, tc, oi, oc) and ``pos``.
+
+    Both sequences are computed once per record in a projection; the generator
+    then only slices and zips them.  Higher-order functions are evaluated
+    outside code generation, so keeping their lambdas trivial (field access,
+    index repetition) is what makes this fast.
+    """
+    seqs = src.select(*keep, "team", "opponent",
+                      side_cards("team").alias("_tc"), side_owners("team").alias("_ti"),
+                      side_cards("opponent").alias("_oc"), side_owners("opponent").alias("_oi"))
+    n = F.least(F.size("_tc"), F.size("_oc"))
+    pairs = F.arrays_zip(F.slice("_ti", 1, n).alias("ti"), F.slice("_tc", 1, n).alias("tc"),
+                         F.slice("_oi", 1, n).alias("oi"), F.slice("_oc", 1, n).alias("oc"))
+    carried = [c for c in seqs.columns if not c.startswith("_")]
+    return seqs.select(*carried, F.posexplode(pairs).alias("pos", "pair"))
+
+
+def _side_columns(side: str, index: str, card: str) -> list[Column]:
+    player = F.get(F.col(side), F.col(f"pair.{index}"))
+    return ([fn(player).alias(f"{side}_{n}") for n, fn in PLAYER_FIELDS.items()]
+            + [fn(F.col(f"pair.{card}")).alias(f"{side}_{n}") for n, fn in CARD_FIELDS.items()])
 
 
 def battle_card_table(battles: DataFrame) -> DataFrame:
@@ -86,18 +110,14 @@ def battle_card_table(battles: DataFrame) -> DataFrame:
     For each record the i-th team card meets the i-th opponent card, for i
     below the shorter sequence; a record with an empty or null side gives no
     rows.  Every record counts, repeats included.  Columns are
-    ``STAGED_COLUMNS``, with ``hash_id`` the MD5 of file URI and battle time.
+    ``STAGED_COLUMNS``, with ``hash_id`` the MD5 of file URI and battle time
+    (computed once per record, before the explode).
     """
     src = with_raw_file_name(battles)
-    pairs = zip_shortest(side_sequence("team"), side_sequence("opponent"), "t", "o")
-    exploded = src.select(*battle_fields(src), F.col("raw_file_name"), F.explode(pairs).alias("pair"))
-    flat = exploded.select(
-        *BATTLE_COLUMNS,
-        *_side_entry_columns(F.col("pair.t"), "team"),
-        "raw_file_name",
-        *_side_entry_columns(F.col("pair.o"), "opponent"),
-    )
-    return with_hash_key(flat).select(*STAGED_COLUMNS)
+    keep = [*battle_fields(src), F.col("raw_file_name"), F.md5(F.concat("raw_file_name", "battleTime")).alias("hash_id")]
+    paired = _paired(src, keep)
+    return paired.select(*BATTLE_COLUMNS, *_side_columns("team", "ti", "tc"), "raw_file_name", "hash_id",
+                         *_side_columns("opponent", "oi", "oc"))
 
 
 def _explode_players(battles: DataFrame, side: str, other: str) -> DataFrame:
@@ -197,21 +217,21 @@ def team_card_positions(battles: DataFrame) -> DataFrame:
     partitioning and repeated records each number from 0.
     """
     src = with_raw_file_name(battles)
-    seq = card_sequence(F.col("team"), {"tag": lambda p: p["tag"]})
-    exploded = src.select("raw_file_name", "battleTime", F.posexplode(seq).alias("row_index", "e"))
-    return exploded.select("raw_file_name", "battleTime", F.col("e.tag").alias("team_tag"),
-                           F.col("e.card.id").alias("team_cards_id"), F.col("row_index").cast("long").alias("row_index"))
+    seqs = src.select("raw_file_name", "battleTime", "team", side_cards("team").alias("_tc"), side_owners("team").alias("_ti"))
+    exploded = seqs.select("raw_file_name", "battleTime", "team",
+                           F.posexplode(F.arrays_zip(F.col("_ti").alias("ti"), F.col("_tc").alias("tc"))).alias("row_index", "e"))
+    return exploded.select("raw_file_name", "battleTime", F.get(F.col("team"), F.col("e.ti"))["tag"].alias("team_tag"),
+                           F.col("e.tc.id").alias("team_cards_id"), F.col("row_index").cast("long").alias("row_index"))
 
 
 def paired_cards(battles: DataFrame) -> DataFrame:
-    """Team and opponent cards of the same record paired by position (in-row zip)."""
+    """Team and opponent cards of the same record paired by position (in-row zip, no join)."""
     src = with_raw_file_name(battles)
-    tag = {"tag": lambda p: p["tag"]}
-    pairs = zip_shortest(card_sequence(F.col("team"), tag), card_sequence(F.col("opponent"), tag), "t", "o")
-    exploded = src.select("raw_file_name", "battleTime", F.posexplode(pairs).alias("pos", "pr"))
-    return exploded.select("raw_file_name", "battleTime", F.col("pos").cast("long").alias("pos"),
-                           F.col("pr.t.tag").alias("team_tag"), F.col("pr.t.card.id").alias("team_card_id"),
-                           F.col("pr.o.tag").alias("opponent_tag"), F.col("pr.o.card.id").alias("opponent_card_id"))
+    paired = _paired(src, ["raw_file_name", "battleTime"])
+    return paired.select("raw_file_name", "battleTime", F.col("pos").cast("long").alias("pos"),
+                         F.get(F.col("team"), F.col("pair.ti"))["tag"].alias("team_tag"), F.col("pair.tc.id").alias("team_card_id"),
+                         F.get(F.col("opponent"), F.col("pair.oi"))["tag"].alias("opponent_tag"),
+                         F.col("pair.oc.id").alias("opponent_card_id"))
 
 
 def run_battle_card_table(spark: SparkSession, root: str) -> DataFrame:
