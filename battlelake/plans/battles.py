@@ -44,11 +44,28 @@ def keyed_battles(battles: DataFrame) -> DataFrame:
             .withColumn("day", utc_day(F.col("battleTime"))))
 
 
-def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+# Card fields that analytics read; icon URLs and names stay behind, which
+# keeps most of each record's bytes out of the dedup shuffle.
+ANALYTIC_CARD_FIELDS = ("id", "level", "maxLevel")
+PLAYER_FIELDS = ("clan", "crowns", "kingTowerHitPoints", "name", "princessTowersHitPoints", "startingTrophies", "tag",
+                 "trophyChange")
+
+
+def slim_side(side: str, card_fields: Sequence[str] = ANALYTIC_CARD_FIELDS) -> Column:
+    """A side's players with their cards reduced to ``card_fields``."""
+    def player(p):
+        cards = F.transform(p["cards"], lambda c: F.struct(*[c[f].alias(f) for f in card_fields]))
+        return F.when(p.isNotNull(), F.struct(cards.alias("cards"), *[p[f].alias(f) for f in PLAYER_FIELDS]))
+    return F.transform(F.col(side), player)
+
+
+def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None,
+                     card_fields: Sequence[str] | None = ANALYTIC_CARD_FIELDS) -> DataFrame:
     """One row per ``battle_key`` among keyed records: the copy that landed first.
 
     ``columns`` limits what travels through the dedup shuffle (the key, time
-    and day are always kept).  Ties on (file_time, source_file) are exact
+    and day are always kept), and players' cards keep only ``card_fields``
+    (``None`` keeps whole cards).  Ties on (file_time, source_file) are exact
     copies, so the choice is deterministic in value.
     """
     keyed = keyed_battles(battles)
@@ -56,6 +73,8 @@ def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None) -
     for c in ("battle_time", "day", "team", "opponent"):
         if c not in wanted:
             wanted.append(c)
+    if card_fields is not None:
+        keyed = keyed.withColumn("team", slim_side("team", card_fields)).withColumn("opponent", slim_side("opponent", card_fields))
     payload = F.struct(*[F.col(c) for c in wanted])
     order = F.struct(F.col("file_time"), F.col("source_file"))
     return (keyed.groupBy("battle_key")

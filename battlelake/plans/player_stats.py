@@ -105,20 +105,28 @@ def player_win_streaks(battles: DataFrame) -> DataFrame:
 
 
 def _history(rows: DataFrame, value: Column, tie: Column, extra: dict[str, Column]) -> DataFrame:
-    """Runs of equal ``value`` per tag over appearances ordered by time then ``tie`` (nulls first)."""
-    order = [F.col("battle_time"), tie]
+    """Runs of equal ``value`` per tag over appearances ordered by time then ``tie`` (nulls first).
+
+    ``tie`` must be a function of ``value``.  Appearances of a tag with equal
+    time and value are adjacent in that order, so they are first collapsed
+    into one counted row (map-side, which also folds copies of a battle); the
+    remaining order is total, and both scans see the same sequence.
+    """
+    staged = (rows.withColumn("_value", value).withColumn("_tie", tie)
+              .groupBy("tag", "battle_time", "_value", "_tie")
+              .agg(F.count(F.lit(1)).alias("_n"), *[F.max(col).alias(name) for name, col in extra.items()]))
+    order = [F.col("battle_time"), F.col("_tie")]
     bucket = hour_bucket(F.col("battle_time"))
-    staged = rows.withColumn("_value", value)
     with_prev = ordered_scan(staged, "tag", bucket, order, previous={"_prev_value": F.col("_value")})
     changed = ~F.col("prev_exists") | ~F.col("_prev_value").eqNullSafe(F.col("_value"))
     flagged = with_prev.withColumn("_change", F.when(changed, 1).otherwise(0)).drop("_prev_value", "prev_exists")
     numbered = ordered_scan(flagged, "tag", bucket, order, sums={"_run": F.col("_change")})
-    order_struct = F.struct(F.col("battle_time"), tie)
+    order_struct = F.struct(F.col("battle_time"), F.col("_tie"))
     runs = numbered.groupBy("tag", "_run").agg(
         F.first("_value", ignorenulls=False).alias("_value"),
         F.min("battle_time").alias("valid_from"),
-        F.count(F.lit(1)).alias("n_appearances"),
-        *[F.max_by(col, order_struct).alias(name) for name, col in extra.items()])
+        F.sum("_n").alias("n_appearances"),
+        *[F.max_by(name, order_struct).alias(name) for name in extra])
     following = Window.partitionBy("tag").orderBy("_run")
     return (runs.withColumn("valid_to", F.lead("valid_from").over(following))
             .withColumn("is_current", F.lead("_run").over(following).isNull()))
