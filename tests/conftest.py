@@ -50,3 +50,9 @@ def sf0001() -> str:
 def scratch():
     """A fresh folder for one test's files."""
     return tempfile.mkdtemp(prefix="battlelake-test-")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
