@@ -91,3 +91,14 @@ def checkpoint(df):
     if not jdir.isDefined():
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df, purpose: str):
+    """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
+
+    The read-back table has a plan of its own, so iterative jobs that reuse
+    each round's result several times keep a plan of constant size.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
