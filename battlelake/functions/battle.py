@@ -51,7 +51,7 @@ def utc_hour(ts) -> Column:
 
 def side_tags(side) -> Column:
     """Player tags of one side in array order; null entries for null players."""
-    return F.transform(_c(side), lambda p: p["tag"])
+    return _c(side)["tag"]
 
 
 def battle_key(battle_time="battleTime", team="team", opponent="opponent") -> Column:
@@ -60,7 +60,7 @@ def battle_key(battle_time="battleTime", team="team", opponent="opponent") -> Co
     The key is the same for every copy of a battle: re-fetches, the
     opponent's log with the sides swapped, and repeated rows.
     """
-    tags = F.array_sort(F.concat(F.coalesce(side_tags(team), F.array()), F.coalesce(side_tags(opponent), F.array())))
+    tags = F.sort_array(F.concat(F.coalesce(side_tags(team), F.array()), F.coalesce(side_tags(opponent), F.array())))
     return F.concat(_c(battle_time), F.lit("|"), F.array_join(tags, ","))
 
 
@@ -84,8 +84,7 @@ def outcome(own_crowns, other_crowns) -> Column:
 
 def deck_ids(cards) -> Column:
     """Ascending distinct card ids of a player's cards (null ids left out)."""
-    ids = F.transform(_c(cards), lambda c: c["id"])
-    return F.array_sort(F.array_distinct(F.filter(ids, lambda i: i.isNotNull())))
+    return F.sort_array(F.array_distinct(F.array_compact(_c(cards)["id"])))
 
 
 def card_sequence(side, player_fields: dict[str, Column] | None = None) -> Column:
