@@ -55,7 +55,9 @@ def validate_battles(battles: DataFrame, cards: DataFrame) -> DataFrame:
     def rule(name: str, items: Column) -> Column:
         return F.struct(F.lit(name).alias("rule"), items.cast("long").alias("items"))
 
-    flag = lambda b: F.when(b, 1).otherwise(0)
+    def flag(b: Column) -> Column:
+        return F.when(b, 1).otherwise(0)
+
     checks = F.array(
         rule("bad_time", flag(bad_time)), rule("empty_side", flag(empty_side)), rule("crowns_range", crowns_bad),
         rule("level_above_max", over_max), rule("deck_size", bad_decks), rule("unknown_card", unknown))
