@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from battlelake.operators.keys import with_dense_rank, with_hash_key
+from battlelake.operators.keys import with_bucketed_dense_rank, with_hash_key
 from battlelake.operators.reshape import (
     array_to_columns,
     drop_columns,
@@ -205,9 +205,15 @@ def battle_hashes(battles: DataFrame) -> DataFrame:
 
 
 def file_battle_rank(battles: DataFrame) -> DataFrame:
-    """Dense rank of battle time among the records of each source file (nulls first)."""
+    """Dense rank of battle time among the records of each source file (nulls first).
+
+    One file may hold a large share of all records, so the rank is computed
+    per (file, battle hour) over distinct times: the text's first 11
+    characters (``yyyyMMddTHH``) never decrease along text order.
+    """
     src = with_raw_file_name(battles).select("raw_file_name", "battleTime")
-    return with_dense_rank(src, "file_battle_id", ["raw_file_name"], ["battleTime"])
+    return with_bucketed_dense_rank(src, "file_battle_id", "raw_file_name", "battleTime",
+                                    lambda t: F.substring(t, 1, 11))
 
 
 def team_card_positions(battles: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from battlelake.operators.keys import with_dense_rank, with_hash_key
+from battlelake.operators.keys import with_bucketed_dense_rank, with_dense_rank, with_hash_key
 from battlelake.operators.pairing import positional_join, with_row_index, zip_shortest
 from battlelake.operators.reshape import array_to_columns, drop_columns, explode_array, flatten_structs, select_columns
 from battlelake.operators.sequence import hour_bucket, ordered_scan
@@ -129,3 +129,15 @@ def test_line_parsing_is_strict(spark):
     odd = got[(2, 0)]
     assert odd["battleTime"] is None and odd["newTowersDestroyed"] is None and odd["prevTowersDestroyed"] is None
     assert odd["remainingTowers"] == 3
+
+
+def test_bucketed_dense_rank_equals_plain_dense_rank_with_a_hot_file(spark):
+    # Made-up records: one file holds most of them, with repeated and null times and short texts.
+    rnd = random.Random(5)
+    times = [None, "2025", "20250301T0", "20250301T0"] + [f"20250301T{h:02d}{m:02d}00.000Z" for h in range(6) for m in range(0, 60, 7)]
+    rows = [("hot" if i % 5 else f"f{i % 3}", rnd.choice(times)) for i in range(2000)] + [(None, "x"), (None, None)]
+    df = spark.createDataFrame(rows, "raw_file_name string, battleTime string")
+    plain = with_dense_rank(df, "r", ["raw_file_name"], ["battleTime"])
+    bucketed = with_bucketed_dense_rank(df, "r", "raw_file_name", "battleTime", lambda t: F.substring(t, 1, 11))
+    assert bucketed.columns == plain.columns
+    assert sorted(map(tuple, bucketed.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
