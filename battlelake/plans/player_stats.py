@@ -127,9 +127,11 @@ def _history(rows: DataFrame, value: Column, tie: Column, extra: dict[str, Colum
         F.min("battle_time").alias("valid_from"),
         F.sum("_n").alias("n_appearances"),
         *[F.max_by(name, order_struct).alias(name) for name in extra])
-    following = Window.partitionBy("tag").orderBy("_run")
-    return (runs.withColumn("valid_to", F.lead("valid_from").over(following))
-            .withColumn("is_current", F.lead("_run").over(following).isNull()))
+    # The next run's start comes from the same bucketed scan run backwards
+    # (descending run number), so a tag with very many runs stays spread out.
+    backwards = ordered_scan(runs, "tag", -hour_bucket(F.col("valid_from")), [-F.col("_run")],
+                             previous={"valid_to": F.col("valid_from")})
+    return backwards.withColumn("is_current", ~F.col("prev_exists")).drop("prev_exists")
 
 
 def player_name_history(battles: DataFrame) -> DataFrame:
