@@ -213,6 +213,30 @@ def card_usage_trend_weekly(battles: DataFrame, origin: dt.datetime = WEEK_ORIGI
                          (F.col("usage_rate") - prev_rate).alias("change"))
 
 
+def card_rarity_usage_daily(battles: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per (day, rarity): decks holding a card of that rarity, their share and wins, and cards per deck.
+
+    Rarities come from the catalog through a bounded scalar map, so each
+    deck's per-rarity counts are formed inside its row; one partial
+    aggregation then combines them.  Cards missing from the catalog have no
+    rarity and are left out.  ``mean_cards`` averages a rarity's distinct
+    cards over all of the day's decks.
+    """
+    d = player_decks(battles)
+    per_day = d.groupBy("day").agg(F.count(F.lit(1)).alias("day_decks"))
+    d = d.withColumn("rarity_of", catalog_map(cards, F.col("rarity")))
+    rarities = F.filter(F.transform("deck", lambda i: F.try_element_at(F.col("rarity_of"), i)), lambda r: r.isNotNull())
+    counted = F.transform(F.array_distinct(rarities), lambda r: F.struct(
+        r.alias("rarity"), F.size(F.filter(rarities, lambda x: x == r)).alias("n_cards")))
+    per_rarity = (d.select("day", "result", F.explode(counted).alias("r"))
+                  .groupBy("day", F.col("r.rarity").alias("rarity"))
+                  .agg(F.count(F.lit(1)).alias("n_decks"), F.sum("r.n_cards").alias("cards"),
+                       F.sum(win_flag()).cast("long").alias("n_wins")))
+    return (per_rarity.join(per_day, "day")
+            .select("day", "rarity", "n_decks", _rate("n_decks", "day_decks").alias("usage_rate"),
+                    _rate("cards", "day_decks").alias("mean_cards"), "n_wins", _rate("n_wins", "n_decks").alias("win_rate")))
+
+
 def card_usage_by_trophy_band(battles: DataFrame, band_width: int = 1000) -> DataFrame:
     """Per (trophy band, card): decks including it, usage within the band, win rate of those decks."""
     d = player_decks(battles).where(F.col("player.startingTrophies").isNotNull())
@@ -261,6 +285,10 @@ def run_deck_elixir_profile(spark: SparkSession, root: str) -> DataFrame:
     return deck_elixir_profile(tables.battles(spark, root), tables.cards(spark, root))
 
 
+def run_card_rarity_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    return card_rarity_usage_daily(tables.battles(spark, root), tables.cards(spark, root))
+
+
 def run_card_usage_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
     return card_usage_trend_weekly(tables.battles(spark, root))
 
