@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battlelake.functions.battle import (
@@ -30,6 +30,8 @@ from battlelake.functions.battle import (
     outcome,
     utc_day,
 )
+from battlelake.session import scratch_path, use_utc
+from battlelake.sources import tables
 
 BATTLE_LEVEL = ["battleTime", "type", "deckSelection", "isHostedMatch", "isLadderTournament", "boatBattleSide",
                 "boatBattleWon", "newTowersDestroyed", "prevTowersDestroyed", "remainingTowers", "gameMode", "arena"]
@@ -66,8 +68,17 @@ def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None,
     ``columns`` limits what travels through the dedup shuffle (the key, time
     and day are always kept), and players' cards keep only ``card_fields``
     (``None`` keeps whole cards).  Ties on (file_time, source_file) are exact
-    copies, so the choice is deterministic in value.
+    copies, so the choice is deterministic in value.  A table written by
+    :func:`stage_distinct_battles` (it has ``battle_key``) is passed through
+    with only ``columns`` selected.
     """
+    if "battle_key" in battles.columns:
+        # Already one row per battle: a table written by stage_distinct_battles.
+        wanted = list(columns) if columns is not None else [c for c in battles.columns if c != "battle_key"]
+        for c in ("battle_time", "day", "team", "opponent"):
+            if c not in wanted:
+                wanted.append(c)
+        return battles.select("battle_key", *wanted)
     keyed = keyed_battles(battles)
     wanted = list(columns) if columns is not None else [c for c in keyed.columns if c != "battle_key"]
     for c in ("battle_time", "day", "team", "opponent"):
@@ -82,6 +93,20 @@ def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None,
             .select("battle_key", "b.*"))
 
 
+def stage_distinct_battles(battles: DataFrame, out: str) -> str:
+    """Write the distinct battles of ``battles`` as Parquet under ``out``, partitioned by UTC battle day.
+
+    Every analytic over distinct battles accepts the written table in place of
+    raw records.  Reading it skips the dedup shuffle and the card icon URLs and
+    names, which are most of a record's bytes and which Parquet cannot prune
+    through the nested player and card arrays.  Each run replaces ``out`` whole,
+    so stage the whole window of records that analytics should see.
+    """
+    distinct = distinct_battles(battles, BATTLE_LEVEL)
+    distinct.write.mode("overwrite").partitionBy("day").parquet(out)
+    return out
+
+
 def _side_entries(side: str, own: Column, other: Column) -> Column:
     result = outcome(own, other)
     return F.transform(F.col(side), lambda p, i: F.struct(
@@ -125,3 +150,9 @@ def draw_flag(result: str = "result") -> Column:
 
 def loss_flag(result: str = "result") -> Column:
     return F.when(F.col(result) == "loss", 1).otherwise(0)
+
+
+def run_distinct_battle_table(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the distinct battles of the table under ``root`` and read them back."""
+    use_utc(spark)
+    return spark.read.parquet(stage_distinct_battles(tables.battles(spark, root), scratch_path(spark, "distinct-battles")))
