@@ -2,7 +2,7 @@
 
 Lines are compared without case, punctuation and digits.  Each normalised line gets a
 64-bit SimHash of its words.  Two lines link when their SimHashes differ in at most three bits and their
-edit similarity reaches the threshold.  Of five blocks of bits, two at least are then untouched, so
+edit similarity, counted in words, reaches the threshold.  Of five blocks of bits, two at least are then untouched, so
 lines meet in a join on each pair of blocks: every link is found, and few lines meet by chance.  One
 occurrence of each connected group stays, the first by document id and position.
 
@@ -63,11 +63,16 @@ def similar_lines(lines: DataFrame, radius: int = RADIUS) -> DataFrame:
     return near.select(F.col("line").alias("a"), "b").distinct()
 
 
-def verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose texts' edit similarity (1 less edits by the longer length) reaches ``similarity``."""
-    texts = texts.select("line", "normal")
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("normal").alias("left")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("normal").alias("right")), "b"))
+def as_letters(normal: Column) -> Column:
+    """One letter per word, equal for equal words, so that an edit distance counts words."""
+    codes = F.transform(F.split(normal, " "), lambda word: F.hex(F.lit(0x3400) + F.pmod(F.xxhash64(word), F.lit(27_000))))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
+def verify(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose edit similarity (1 less the words edited by those of the longer line) reaches ``similarity``."""
+    both = (pairs.join(letters.select(F.col("line").alias("a"), F.col("letters").alias("left")), "a")
+            .join(letters.select(F.col("line").alias("b"), F.col("letters").alias("right")), "b"))
     budget = F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9).cast("int")
     # with a limit the edit distance is banded, and -1 beyond it
     return both.withColumn("budget", budget).where("levenshtein(left, right, budget) >= 0").select("a", "b")
@@ -101,8 +106,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     places = places.groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "place")).alias("places"))
     texts = _marked(docs.select(F.col(id_col), text), places, id_col, text_col, "inner")
     texts = texts.select(F.split(text, "\n").alias("raw"), F.explode("__mark").alias("at")).select(
-        "at.line", normalise(F.col("raw")[F.col("at.place")]).alias("normal")).distinct()
-    groups = connected_components(verify(pairs, write_and_read(texts, "line-texts"), similarity), "a", "b")
+        "at.line", as_letters(normalise(F.col("raw")[F.col("at.place")])).alias("letters")).distinct()
+    groups = connected_components(verify(pairs, write_and_read(texts, "line-letters"), similarity), "a", "b")
 
     members = distinct.join(groups.withColumnRenamed("node", "line"), "line")
     leaders = distinct.join(groups.select(F.col("component").alias("line")).distinct(), "line").withColumn("component", F.col("line"))

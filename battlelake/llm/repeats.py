@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 _WORDS_AT_ONCE = 400_000
+_NAME_BYTES = 6  # of a window's name that travel; its anchor tells windows apart besides
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -132,8 +133,8 @@ def _deal(ids: np.ndarray, keys: np.ndarray, texts: list[list[bytes]], size: int
         used, local = np.unique(doc[own], return_inverse=True)
         runs = _runs(doc[own], anchor[own], begin[own] - np.arange(len(own)))
         yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "doc": local[runs].astype("<u2").tobytes(),
-               "anchor": anchor[own][runs].astype("<u8").tobytes(), "start": begin[own][runs].astype("<u4").tobytes(),
-               "count": np.diff(np.append(runs, len(own))).astype("<u4").tobytes(), "names": name[own].astype("<u8").tobytes()}
+               "anchor": (anchor[own][runs] >> np.uint64(32)).astype("<u4").tobytes(), "start": begin[own][runs].astype("<u4").tobytes(),
+               "count": np.diff(np.append(runs, len(own))).astype("<u4").tobytes(), "names": name[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES].tobytes()}
 
 
 def _settle(rows: list[dict]) -> dict[str, np.ndarray]:
@@ -146,7 +147,12 @@ def _settle(rows: list[dict]) -> dict[str, np.ndarray]:
             found.append((ids[known[:, 0]], keys[known[:, 0]], known[:, 1], known[:, 1] + known[:, 2]))
         else:
             doc = np.frombuffer(row["doc"], "<u2")
-            dealt.append((ids[doc], keys[doc], *(np.frombuffer(row[c], t) for c, t in (("anchor", "<u8"), ("start", "<u4"), ("count", "<u4"), ("names", "<u8")))))
+            names = np.zeros((len(row["names"]) // _NAME_BYTES, 8), np.uint8)
+            names[:, :_NAME_BYTES] = np.frombuffer(row["names"], np.uint8).reshape(-1, _NAME_BYTES)
+            anchor, start, count = (np.frombuffer(row[c], "<u4") for c in ("anchor", "start", "count"))
+            # windows of one kind have the same anchor, so its lower bits complete their shortened names
+            names = names.view("<u8")[:, 0] | (np.repeat(anchor, count).astype(np.uint64) << np.uint64(8 * _NAME_BYTES))
+            dealt.append((ids[doc], keys[doc], anchor, start, count, names))
     if dealt:
         ids, keys, anchor, start, count, names = (np.concatenate(column) for column in zip(*dealt))
         # anchors that one document alone has need no look at their windows
@@ -167,9 +173,9 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, parts: int | None = No
     """(doc_id, doc_key, start, stop): ranges of first words of windows that a smaller id also has.
 
     ``docs`` has ``doc_id``, ``doc_key`` and ``text`` (binary).  ``parts`` is the number of groups that
-    windows are dealt to, eight times the session's shuffle partitions unless given.
+    windows are dealt to, twice the session's shuffle partitions unless given.
     """
-    parts = parts or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
