@@ -1,11 +1,15 @@
 """Keep one of each group of equal or nearly equal lines across a corpus.
 
 Lines are compared without case, punctuation and digits.  Each normalised line gets a
-64-bit SimHash of its words.  Two lines link when their SimHashes differ in at most three bits and their
-edit similarity, counted in words, reaches the threshold.  Of five blocks of bits, two at least are then untouched, so
-lines meet in a join on each pair of blocks: every link is found, and few lines meet by chance.  One
+64-bit SimHash of its words.  Two lines link when their SimHashes differ in at most two bits and their
+edit similarity, counted in words, reaches the threshold.  Of four blocks of bits, two at least are then
+untouched, so linked lines meet in the bucket of some pair of blocks, and few lines meet by chance.  One
 occurrence of each connected group stays, the first by document id and position.
 
+A bucket's lines are first held against its smallest line alone.  Most of them prove similar to it and
+need no comparison with each other; only lines that don't are then compared with the bucket's others.
+So the work on a large group of near copies grows with its size, not with its square.
+
 Everything runs as DataFrame expressions.  Equal lines collapse before the joins, so a line that a third
 of all documents share costs one row, and texts only move once links are to be verified and at the end.
 """
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 from battlelake.operators.components import connected_components
 from battlelake.session import write_and_read
 
-RADIUS = 3
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
+RADIUS = 2
+BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))  # first bit and width
 # SimHash counts three bits side by side in each of 21 bigints, for up to so many words
 _MOST_WORDS = (1 << 20) - 1
 _LANES = 1 | 1 << 21 | 1 << 42
@@ -54,13 +58,11 @@ def _mask(blocks: tuple) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def similar_lines(lines: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(a, b): lines whose SimHashes differ in at most ``radius`` bits; ``lines`` has distinct ``line`` ids and ``simhash``."""
-    masks = [_mask(pair) for pair in combinations(BLOCKS, len(BLOCKS) - radius)]
-    keyed = lines.select("line", "simhash", F.posexplode(F.array(*[F.col("simhash").bitwiseAND(F.lit(mask)) for mask in masks])).alias("blocks", "key"))
-    other = keyed.select(F.col("line").alias("b"), F.col("simhash").alias("other"), "blocks", "key")
-    near = keyed.join(other, ["blocks", "key"]).where((F.col("line") < F.col("b")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= radius))
-    return near.select(F.col("line").alias("a"), "b").distinct()
+def buckets(lines: DataFrame) -> DataFrame:
+    """(blocks, key, line, simhash): each line in one bucket for each pair of blocks, dealt out by bucket."""
+    masks = [_mask(pair) for pair in combinations(BLOCKS, len(BLOCKS) - RADIUS)]
+    keys = F.posexplode(F.array(*[F.col("simhash").bitwiseAND(F.lit(mask)) for mask in masks])).alias("blocks", "key")
+    return lines.where("simhash is not null").select("line", "simhash", keys).repartition("blocks", "key")
 
 
 def as_letters(normal: Column) -> Column:
@@ -85,6 +87,34 @@ def _marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str, how:
     return docs.join(marks, same, how).drop("__id", "__text_key")
 
 
+def _groups(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """(node, component) of the distinct lines that link to others."""
+    placed = buckets(distinct)
+    crowded = placed.groupBy("blocks", "key").agg(F.min("line").alias("pivot"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    placed = write_and_read(placed.join(crowded, ["blocks", "key"]).select("blocks", "key", "line", "simhash", "pivot"), "similar-lines")
+    letters = write_and_read(_letters(docs, distinct, placed.select("line").distinct(), id_col, text_col), "line-letters")
+    stars = write_and_read(verify(placed.where("line != pivot").select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), letters, similarity), "line-links")
+    groups = connected_components(stars)
+
+    component = F.coalesce("component", "line")
+    known = placed.join(groups.withColumnRenamed("node", "line"), "line", "left").select("blocks", "key", "line", "simhash", "pivot", component.alias("component"))
+    known = write_and_read(known, "similar-lines")
+    pivots = known.where("line = pivot").select("blocks", "key", F.col("component").alias("main"))
+    apart = known.join(pivots, ["blocks", "key"]).where("component != main").select(
+        "blocks", "key", F.col("line").alias("a"), F.col("simhash").alias("left"), F.col("component").alias("own"))
+    near = (F.col("component") != F.col("own")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("left"))) <= RADIUS)
+    others = apart.join(known, ["blocks", "key"]).where(near).select("a", F.col("line").alias("b")).distinct()
+    return connected_components(stars.unionByName(verify(others, letters, similarity)))
+
+
+def _letters(docs: DataFrame, distinct: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(line, letters) of the wanted lines, taken from the documents where they first occur."""
+    places = distinct.join(wanted, "line").select("line", "first.*").groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "place")).alias("places"))
+    texts = _marked(docs.select(id_col, text_col), places, id_col, text_col, "inner")
+    return texts.select(F.split(text_col, "\n").alias("raw"), F.explode("__mark").alias("at")).select(
+        "at.line", as_letters(normalise(F.col("raw")[F.col("at.place")])).alias("letters")).distinct()
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """``docs`` with ``text_col`` reduced to the lines that stay, and the new columns ``n_lines`` and ``n_removed``.
 
@@ -100,14 +130,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     occurrence = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "place")
     distinct = write_and_read(named.groupBy("line", "check").agg(F.min(occurrence).alias("first"), F.any_value("simhash").alias("simhash")), "distinct-lines")
-    pairs = write_and_read(similar_lines(distinct), "similar-lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = distinct.join(wanted, "line").select("line", "first.*").drop("last")
-    places = places.groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "place")).alias("places"))
-    texts = _marked(docs.select(F.col(id_col), text), places, id_col, text_col, "inner")
-    texts = texts.select(F.split(text, "\n").alias("raw"), F.explode("__mark").alias("at")).select(
-        "at.line", as_letters(normalise(F.col("raw")[F.col("at.place")])).alias("letters")).distinct()
-    groups = connected_components(verify(pairs, write_and_read(texts, "line-letters"), similarity), "a", "b")
+    groups = _groups(docs, distinct, id_col, text_col, similarity)
 
     members = distinct.join(groups.withColumnRenamed("node", "line"), "line")
     leaders = distinct.join(groups.select(F.col("component").alias("line")).distinct(), "line").withColumn("component", F.col("line"))
