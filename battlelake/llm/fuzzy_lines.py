@@ -77,7 +77,7 @@ def verify(pairs: DataFrame, letters: DataFrame, similarity: float) -> DataFrame
             .join(letters.select(F.col("line").alias("b"), F.col("letters").alias("right")), "b"))
     budget = F.floor((1 - similarity) * F.greatest(F.length("left"), F.length("right")) + 1e-9).cast("int")
     # with a limit the edit distance is banded, and -1 beyond it
-    return both.withColumn("budget", budget).where("levenshtein(left, right, budget) >= 0").select("a", "b")
+    return both.withColumn("budget", budget).where("levenshtein(left, right, budget) >= 0").select(pairs.columns)
 
 
 def _marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
@@ -103,8 +103,11 @@ def _groups(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, si
     apart = known.join(pivots, ["blocks", "key"]).where("component != main").select(
         "blocks", "key", F.col("line").alias("a"), F.col("simhash").alias("left"), F.col("component").alias("own"))
     near = (F.col("component") != F.col("own")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("left"))) <= RADIUS)
-    others = apart.join(known, ["blocks", "key"]).where(near).select("a", F.col("line").alias("b")).distinct()
-    return connected_components(stars.unionByName(verify(others, letters, similarity)))
+    others = apart.join(known, ["blocks", "key"]).where(near).select("a", F.col("line").alias("b"), "own", "component").distinct()
+    # only the groups found so far take part in the second search, by their smallest line
+    merged = write_and_read(connected_components(verify(others, letters, similarity), "own", "component").toDF("group", "merged"), "line-groups")
+    return (groups.join(merged, groups["component"] == merged["group"], "left").select("node", F.coalesce("merged", "component").alias("component"))
+            .unionByName(merged.toDF("node", "component")))
 
 
 def _letters(docs: DataFrame, distinct: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:

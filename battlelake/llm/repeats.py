@@ -33,7 +33,8 @@ _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Document keys are a document's id and a hash of its text, which tells rows with a repeated id apart.
 _DEALT = "part int, doc_ids binary, doc_keys binary, doc binary, anchor binary, start binary, count binary, names binary, settled binary"
 _DEALT_SCHEMA = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in "doc_ids doc_keys doc anchor start count names settled".split()])
-_RANGES = "doc_id bigint, doc_key bigint, start bigint, stop bigint"
+_RANGES = "doc_id bigint, doc_key int, start bigint, stop bigint"
+_RANGES_SCHEMA = pa.schema([("doc_id", pa.int64()), ("doc_key", pa.int32()), ("start", pa.int64()), ("stop", pa.int64())])
 
 
 def mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
@@ -125,14 +126,14 @@ def _deal(ids: np.ndarray, keys: np.ndarray, texts: list[list[bytes]], size: int
     settled_runs = _runs(settled[:, 0], settled[:, 1] - np.arange(len(settled)))
     lengths = np.diff(np.append(settled_runs, len(settled)))
     settled = np.column_stack([settled[settled_runs], lengths]).astype("<i4")
-    yield {"part": int(mix(keys[:1].view(np.uint64), np.uint64(len(texts)))[0] % np.uint64(parts)), "doc_ids": ids.tobytes(), "doc_keys": keys.tobytes(), "settled": settled.tobytes()}
+    yield {"part": int(mix(keys[:1].view(np.uint64), np.uint64(len(texts)))[0] % np.uint64(parts)), "doc_ids": ids.tobytes(), "doc_keys": keys.astype("<i4").tobytes(), "settled": settled.tobytes()}
     sent = sent[np.argsort(part[sent], kind="stable")]
     edges = np.append(_runs(part[sent]), len(sent)) if len(sent) else [0]
     for low, high in zip(edges[:-1], edges[1:]):
         own = sent[low:high]
         used, local = np.unique(doc[own], return_inverse=True)
         runs = _runs(doc[own], anchor[own], begin[own] - np.arange(len(own)))
-        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "doc": local[runs].astype("<u2").tobytes(),
+        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].astype("<i4").tobytes(), "doc": local[runs].astype("<u2").tobytes(),
                "anchor": (anchor[own][runs] >> np.uint64(32)).astype("<u4").tobytes(), "start": begin[own][runs].astype("<u4").tobytes(),
                "count": np.diff(np.append(runs, len(own))).astype("<u4").tobytes(), "names": name[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_NAME_BYTES].tobytes()}
 
@@ -141,7 +142,7 @@ def _settle(rows: list[dict]) -> dict[str, np.ndarray]:
     """Find repeated windows among those that were dealt to one part."""
     found, dealt = [], []
     for row in rows:
-        ids, keys = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["doc_keys"], "<i8")
+        ids, keys = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["doc_keys"], "<i4")
         if row["settled"] is not None:
             known = np.frombuffer(row["settled"], "<i4").reshape(-1, 3)
             found.append((ids[known[:, 0]], keys[known[:, 0]], known[:, 1], known[:, 1] + known[:, 2]))
@@ -166,16 +167,16 @@ def _settle(rows: list[dict]) -> dict[str, np.ndarray]:
         owner, begin = owner[later], begin[later].astype(np.int64)
         runs = _runs(owner, begin - np.arange(len(begin))) if len(owner) else np.empty(0, int)
         found.append((ids[owner[runs]], keys[owner[runs]], begin[runs], begin[runs] + np.diff(np.append(runs, len(owner)))))
-    return dict(zip(("doc_id", "doc_key", "start", "stop"), (np.concatenate(c).astype("int64") for c in zip(*found)))) if found else {}
+    return dict(zip(("doc_id", "doc_key", "start", "stop"), (np.concatenate(c) for c in zip(*found)))) if found else {}
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW, parts: int | None = None) -> DataFrame:
     """(doc_id, doc_key, start, stop): ranges of first words of windows that a smaller id also has.
 
     ``docs`` has ``doc_id``, ``doc_key`` and ``text`` (binary).  ``parts`` is the number of groups that
-    windows are dealt to, twice the session's shuffle partitions unless given.
+    windows are dealt to, as many as the session's shuffle partitions unless given.
     """
-    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +191,8 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW, parts: int | None = No
                     texts, low, words = [], row + 1, 0
 
     def settle(table: pa.Table) -> pa.Table:
-        return pa.table(_settle(table.to_pylist()) or {c: pa.array([], pa.int64()) for c in ("doc_id", "doc_key", "start", "stop")})
+        found = _settle(table.to_pylist()) or dict.fromkeys(("doc_id", "doc_key", "start", "stop"), [])
+        return pa.table(found, schema=_RANGES_SCHEMA)
 
     dealt = docs.where("doc_id is not null and text is not null").select("doc_id", "doc_key", "text").mapInArrow(deal, _DEALT)
     return dealt.groupBy("part").applyInArrow(settle, _RANGES)
@@ -205,7 +207,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     don't count as earlier than one another.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).withColumn("doc_key", F.xxhash64("text"))
+    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).withColumn("doc_key", F.hash("text"))
     ranges = repeated_windows(docs, size, parts).groupBy("doc_id", "doc_key").agg(
         F.collect_list(F.struct("start", "stop")).alias("ranges"))  # no more than the document's own words
     ranges = ranges.select("doc_id", "doc_key", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops"))
