@@ -38,6 +38,15 @@ _SYLLABLES = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
 _LATIN, _CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
 
 
+def personal_data(text: Column) -> Column:
+    """All matches in a text.  The full pattern is slow, so only texts with a digit, an @ or a title meet it."""
+    titles = [t for group in (_MALE, _FEMALE, "Dr|Prof") for t in group.split("|")]
+    likely = text.rlike("[0-9@]")
+    for title in titles:
+        likely = likely | text.contains(f"{title} ") | text.contains(f"{title}. ")
+    return F.when(likely, F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
+
+
 def kind(found: Column) -> Column:
     """The type of a matched value."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
@@ -113,7 +122,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     All rows and other columns stay; a null text stays null and has nothing to replace.
     """
     text = F.col(text_col)
-    found = F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))
+    found = personal_data(text)
     text_keys = [F.xxhash64(text).alias("__k1"), F.xxhash64(F.lit(1), text).alias("__k2")]
     seen = docs.select(*text_keys, F.explode(F.array_distinct(found)).alias("found")).distinct()
     seen = write_and_read(seen.select("*", F.posexplode(parts(F.col("found"))).alias("place", "part")).select("__k1", "__k2", "found", "place", "part.*"), "personal-data")

@@ -15,7 +15,7 @@ The model is fitted on a bounded sample (``sample_docs``); every whole text is s
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 6_000
+SAMPLE_DOCS = 4_000
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,26 +65,37 @@ def fit(texts: Iterable[str], labels: Iterable[int], min_contexts: int = 5, evid
     A first pass shrinks weights strongly: a word survives only if it explains more positives than
     ``evidence`` imagined harmless uses of it would balance.  A second pass fits the survivors freely.
     """
-    bags, toxic, contexts = [], [], defaultdict(set)
-    for text, label in zip(texts, labels):
-        bag = defaultdict(int)
-        for match in _SENTENCE.finditer(text.lower()):
-            words = _WORD.findall(match.group())
-            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-                for feature in features([word]):
-                    if len(contexts[feature]) < min_contexts:
-                        contexts[feature].add((before, after))
-            for word in features(words):
-                bag[word] += 1
-        bags.append(bag)
-        toxic.append(bool(label))
-    y = np.array(toxic, dtype=bool)
-    known = {word for word, seen in contexts.items() if len(seen) >= min_contexts}
+    texts, y = [text.lower() for text in texts], np.array([bool(label) for label in labels], dtype=bool)
+    known = _well_known(texts, min_contexts)
+    bags = [Counter(feature for words in _sentences(text) for feature in features(words) & known) for text in texts]
     weights, leak = _expectation_maximisation(bags, y, known, evidence)
     weights, leak = _expectation_maximisation(bags, y, {word for word, weight in weights.items() if weight > 0.05}, 0.1)
     return ToxicityModel({word: weight for word, weight in weights.items() if weight > 0.25}, leak)
 
 
+def _sentences(text: str) -> Iterator[list[str]]:
+    return (_WORD.findall(match.group()) for match in _SENTENCE.finditer(text))
+
+
+def _well_known(texts: list[str], min_contexts: int) -> set[str]:
+    """The features seen between at least so many different neighbours."""
+    times = Counter(word for text in texts for words in _sentences(text) for word in words)
+    totals = Counter()
+    for word, n in times.items():
+        for feature in features([word]):
+            totals[feature] += n
+    contexts = {feature: set() for feature, n in totals.items() if n >= min_contexts}
+    del times, totals
+    for text in texts:
+        for words in _sentences(text):
+            for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+                for feature in features([word]):
+                    seen = contexts.get(feature)
+                    if seen is not None and len(seen) < min_contexts:
+                        seen.add(hash((before, after)))
+    return {feature for feature, seen in contexts.items() if len(seen) >= min_contexts}
+
+
 def _expectation_maximisation(bags: list[dict], y: np.ndarray, words: set[str], penalty: float, rounds: int = 200) -> tuple[dict[str, float], float]:
     """Weights and leak of the noisy-or.
 

@@ -117,25 +117,38 @@ def _links(distinct: DataFrame, min_cosine: float, sample_vectors: int, tile: in
     met = placed.select(*bucket, "node", "copies", "code", "v", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"))
     met = met.withColumn("low", F.least("own", "partner")).withColumn("high", F.greatest("own", "partner"))
 
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        low, high, table = pdf.low[0], pdf.high[0], int(pdf.table[0])
-        pdf = pdf.sort_values("own", kind="stable")
-        nodes, copies = pdf.node.to_numpy(), pdf.copies.to_numpy()
-        codes, units = pdf.code.to_numpy().view("uint64"), unit_rows(np.stack(pdf.v))
-        left = np.arange(len(pdf)) if low == high else np.nonzero(pdf.own.to_numpy() == low)[0]
-        right = left if low == high else np.nonzero(pdf.own.to_numpy() == high)[0]
-        forest, links = LinkForest(nodes), np.zeros(len(pdf), dtype="int64")
-        for k in range(0, len(left), 256):
-            a, b = np.nonzero(units[left[k:k + 256]] @ units[right].T >= min_cosine)
-            a, b = left[a + k], right[b]
-            apart = (codes[a] ^ codes[b]).view("uint8").reshape(-1, 8)
-            first = (apart[:, :table] != 0).all(axis=1) & (a != b)
-            a, b = a[first], b[first]
-            np.add.at(links, a, copies[b])
-            if low != high:
-                np.add.at(links, b, copies[a])
-            forest.link(a, b)
-        linked = np.nonzero(links)[0]
-        return pd.DataFrame({"node": nodes[linked], "links": links[linked], "other": nodes[forest.roots(linked)]})
-
-    return met.groupBy(*bucket, "low", "high").applyInPandas(compare, "node bigint, links bigint, other bigint")
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            starts = np.nonzero((rest[meeting] != rest[meeting].shift()).any(axis=1))[0]
+            for low, high in zip(starts[:-1], starts[1:]):  # the last may go on in the next batch
+                yield _compare(rest[low:high], min_cosine)
+            rest = rest[starts[-1]:].reset_index(drop=True) if len(starts) else None
+        if rest is not None and len(rest):
+            yield _compare(rest, min_cosine)
+
+    meeting = [*bucket, "low", "high"]
+    return met.repartition(*meeting).sortWithinPartitions(*meeting).mapInPandas(search, "node bigint, links bigint, other bigint")
+
+
+def _compare(met: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Links between two tiles of a bucket, or within one, that no earlier table has shown."""
+    low, high, table = met["low"].iat[0], met["high"].iat[0], int(met["table"].iat[0])
+    nodes, copies, own = (met[c].to_numpy() for c in ("node", "copies", "own"))
+    codes, units = met["code"].to_numpy().view("uint64"), unit_rows(np.stack(met["v"].to_numpy()))
+    left = np.arange(len(met)) if low == high else np.nonzero(own == low)[0]
+    right = left if low == high else np.nonzero(own == high)[0]
+    forest, links = LinkForest(nodes), np.zeros(len(met), dtype="int64")
+    for k in range(0, len(left), 256):
+        a, b = np.nonzero(units[left[k:k + 256]] @ units[right].T >= min_cosine)
+        a, b = left[a + k], right[b]
+        apart = (codes[a] ^ codes[b]).view("uint8").reshape(-1, 8)
+        first = (apart[:, :table] != 0).all(axis=1) & (a != b)
+        a, b = a[first], b[first]
+        np.add.at(links, a, copies[b])
+        if low != high:
+            np.add.at(links, b, copies[a])
+        forest.link(a, b)
+    linked = np.nonzero(links)[0]
+    return pd.DataFrame({"node": nodes[linked], "links": links[linked], "other": nodes[forest.roots(linked)]})
