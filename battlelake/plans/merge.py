@@ -1,14 +1,11 @@
 """A battle table keyed by battle, merged one extraction day at a time.
 
 Each day's records upsert into the table: per battle key the copy with the
-greatest (file_time, source_file) wins, which makes the merge idempotent and
-order-insensitive.  Versions are written as ``version=<day>`` folders and a
-day's version is only read once its write committed, so a rerun of a day
-changes nothing and a restart resumes at the first day without a version.
-
-Without a table format that rewrites files in place, each merge rewrites the
-keyed table; the table is hash-partitioned by battle key on write so each
-merge's shuffle is balanced.
+greatest (file_time, source_file) wins.  So the order of days doesn't matter, a
+rerun changes nothing, and a day that arrives late loses nothing.
+
+The table is partitioned by the day of the battle.  A merge reads and replaces
+only the partitions that its records fall into.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from battlelake.plans.quality import counted_records
-from battlelake.session import use_utc, work_root
+from battlelake.session import use_utc, work_root, write_and_read
 from battlelake.sources import tables
 
 KEYED_COLUMNS = ["battle_key", "source_file", "file_time", "battleTime", "type", "owner_tag", "team_crowns", "opponent_crowns"]
@@ -41,38 +38,48 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
             .select("battle_key", "r.*"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        rows = spark.read.parquet(f"{table}/_commits").select("day").collect()
-    except AnalysisException:
-        return []
-    return sorted(str(r[0]) for r in rows)
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def merge_days(battles: DataFrame, table: str, partitions: int | None = None) -> DataFrame:
-    """Upsert every extraction day of ``battles`` into the keyed table at ``table``, in day order.
+def merge_day(day_rows: DataFrame, table: str) -> None:
+    """Upsert keyed rows into the table at ``table``.
 
-    Days already committed are skipped, so a restart continues where a stop
-    left off.  Returns the table after the last day.
+    The merged partitions are complete in the checkpoint folder before any is
+    replaced, so a merge that stops midway is repaired by running it again.
+    """
+    spark = day_rows.sparkSession
+    battle_day = F.substring(F.regexp_replace("battleTime", "-", ""), 1, 8).alias("battle_day")
+    day_rows = write_and_read(day_rows.select(*KEYED_COLUMNS, battle_day), "merge")
+    touched = [r[0] for r in day_rows.select("battle_day").distinct().collect()]  # calendar days
+    stored = _read(spark, table)
+    if stored is not None:
+        stored = stored.withColumn("battle_day", F.col("battle_day").cast("string")).where(F.col("battle_day").isin(touched))
+        day_rows = day_rows.unionByName(stored.select(day_rows.columns))
+    merged = write_and_read(latest_per_key(day_rows.select(KEYED_COLUMNS)).select("*", battle_day), "merge")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("battle_day").parquet(table)
+
+
+def merge_days(battles: DataFrame, root: str) -> DataFrame:
+    """Upsert every extraction day of ``battles`` not merged yet into the keyed table under ``root``; returns the table.
+
+    Merged days are logged beside the table, so a restart continues where a stop left off.
     """
     spark = battles.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    days = sorted(str(r[0]) for r in battles.select("extracted_at").distinct().collect())
-    done = set(_versions(spark, table))
-    current = None
-    for day in days:
-        version = f"{table}/version={day}"
-        if day in done:
-            current = version
-            continue
-        day_rows = keyed_rows(battles.where(F.col("extracted_at") == F.lit(day).cast("date")))
-        merged = day_rows if current is None else spark.read.parquet(current).unionByName(day_rows)
-        latest_per_key(merged).repartition(parts, "battle_key").write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(f"{table}/_commits")
-        current = version
-    if current is None:
-        return spark.createDataFrame([], keyed_rows(battles).schema)
-    return spark.read.parquet(current)
+    table, log = f"{root}/battles", f"{root}/merged_days"
+    merged = _read(spark, log)
+    done = {r.day for r in merged.collect()} if merged is not None else set()
+    for day in sorted(str(r[0]) for r in battles.select("extracted_at").where("extracted_at is not null").distinct().collect()):
+        if day not in done:
+            merge_day(keyed_rows(battles.where(F.col("extracted_at") == F.lit(day).cast("date"))), table)
+            spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(log)
+    stored = _read(spark, table)
+    return (keyed_rows(battles).limit(0) if stored is None else stored).select(KEYED_COLUMNS)
 
 
 def run_battle_upsert_merge(spark: SparkSession, root: str) -> DataFrame:

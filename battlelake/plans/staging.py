@@ -91,7 +91,7 @@ def _paired(src: DataFrame, keep: list) -> DataFrame:
     seqs = src.select(*keep, "team", "opponent",
                       side_cards("team").alias("_tc"), side_owners("team").alias("_ti"),
                       side_cards("opponent").alias("_oc"), side_owners("opponent").alias("_oi"))
-    n = F.least(F.size("_tc"), F.size("_oc"))
+    n = F.greatest(F.least(F.size("_tc"), F.size("_oc")), F.lit(0))  # the size of null is -1 without ANSI mode
     pairs = F.arrays_zip(F.slice("_ti", 1, n).alias("ti"), F.slice("_tc", 1, n).alias("tc"),
                          F.slice("_oi", 1, n).alias("oi"), F.slice("_oc", 1, n).alias("oc"))
     carried = [c for c in seqs.columns if not c.startswith("_")]

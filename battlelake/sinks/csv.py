@@ -4,12 +4,14 @@ Spark's CSV defaults lose information: surrounding spaces are trimmed, empty
 strings read back as null, and quotes inside values are escaped with a
 backslash.  These options keep nulls (written as ``\\N``) apart from empty
 strings, keep spaces, double embedded quotes and let quoted values span lines.
-Array and struct columns must be flattened first.
+Array and struct columns must be flattened first.  A text that looks like the
+null token gets one more backslash in the file, which reading takes off again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "\\N"
@@ -42,10 +44,14 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, **options) -> str:
     """Write ``df`` as CSV files with a header into ``path``, replacing what was there."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(f"`{c}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c in texts})
     df.write.mode("overwrite").options(**{**WRITE_OPTIONS, **options}).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """Read CSV files written by :func:`write_csv` with the given schema."""
-    return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
+    df = spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`").rlike(r"^\\{2,}N$"), F.substring(f"`{c}`", 2, 1 << 30)).otherwise(F.col(f"`{c}`")) for c in texts})

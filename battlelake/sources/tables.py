@@ -10,24 +10,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than the session has.
+#: Session setting: deal the rows of every scanned table out to so many partitions.  Unset, scans stay as they are.
+SCAN_PARTITIONS = "battlelake.scan.partitions"
 
-    A Parquet file is split by row groups, so a small table written as one row
-    group is read by one task and every per-record expression after it runs
-    on one core.  A large table has many more splits than cores, and then this
-    is a no-op: no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def load_table(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one staged Parquet table.  Filters and projections push into the scan.
 
-def load_table(spark: SparkSession, root: str, name: str, balance: bool = True) -> DataFrame:
-    """Read one staged Parquet table.  Filters and projections push into the scan."""
+    A table written as one row group is read by one task.  For such tables the
+    caller can ask for ``partitions``, here or in the session's settings.
+    """
     df = spark.read.parquet(table_path(root, name))
-    return balanced(df) if balance else df
+    partitions = partitions or int(spark.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def battles(spark: SparkSession, root: str) -> DataFrame:
@@ -42,4 +37,4 @@ def battle_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def cards(spark: SparkSession, root: str) -> DataFrame:
     """The card catalog (a small dimension table, read as is)."""
-    return load_table(spark, root, "cards", balance=False)
+    return spark.read.parquet(table_path(root, "cards"))
