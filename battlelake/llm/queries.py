@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battlelake.llm import bpe, decontaminate, fuzzy_lines, html_text, repeats, simhash, surrogates, toxicity, url_rules, vector_dedup
+from battlelake.llm.batches import for_long_texts
 from battlelake.sources.tables import table_path
 
 #: Verdicts by host and path; a longer rule overrides a shorter one.
@@ -15,6 +16,7 @@ SURROGATE_KEY = "corpus"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    for_long_texts(spark)
     return spark.read.parquet(table_path(root, name))
 
 
