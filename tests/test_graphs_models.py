@@ -177,3 +177,13 @@ def test_card_embedding_has_one_vector_per_card(medium):
     cards = {r["card_id"] for r in rows.select(F.explode("deck").alias("card_id")).distinct().collect()}
     assert {r["card_id"] for r in vectors} == cards
     assert {len(r["embedding"]) for r in vectors} == {16}
+
+
+def test_cards_that_share_decks_lie_close(medium):
+    vector = {r["card_id"]: np.array(r["embedding"]) for r in learning.card_embedding(medium).collect()}
+    count = {(r["a"], r["b"]): r["n"] for r in learning.shared_decks(medium).collect()}
+    lift = {(a, b): n / (count[a, a] * count[b, b]) for (a, b), n in count.items() if a < b}
+    close = [float(vector[a] @ vector[b]) for a, b in sorted(lift, key=lift.get)]
+    tenth = len(close) // 10
+    assert np.mean(close[-tenth:]) > np.mean(close) + 0.1
+    assert np.mean(close[-tenth:]) > np.mean(close[:tenth]) + 0.1
