@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,8 +22,10 @@ from battlelake.plans.daily import stage_lines
 from battlelake.plans.staging import battle_card_table
 from battlelake.streaming.sinks import start_append, start_changelog
 
-# How long copies of one battle keep arriving after its first copy (files land up to ~5 days late).
+# How long after a battle its copies count; later ones go to a table of their own (see late_battles).
 COPY_HORIZON = "7 days"
+# How far out of order files may land without losing rows.
+LANDING_DISORDER = "7 days"
 # Records landing more than this after their battle are too late for hourly usage.
 USAGE_LATENESS_HOURS = 24
 
@@ -64,12 +66,12 @@ def hourly_card_usage(stream: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "card_id", "n_decks"))
 
 
-def late_battle_monitor(stream: DataFrame) -> DataFrame:
+def late_battle_monitor(stream: DataFrame, disorder: str = LANDING_DISORDER) -> DataFrame:
     """Per landing hour: records, records over a day late, bad battle times and the largest lag."""
     t = compact_time(F.col("battleTime"))
     staged = (stream.withColumn("battle_time", t)
               .withColumn("lag_s", F.unix_micros(F.col("file_time")) / 1e6 - F.unix_micros(F.col("battle_time")) / 1e6))
-    return (staged.withWatermark("file_time", "1 hour")
+    return (staged.withWatermark("file_time", disorder)
             .groupBy(F.window("file_time", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.sum(F.when(F.col("lag_s") > 24 * 3600, 1).otherwise(0)).cast("long").alias("n_late"),
@@ -78,9 +80,23 @@ def late_battle_monitor(stream: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("hour"), "n_records", "n_late", "n_bad_time", "max_lag_hours"))
 
 
-def player_activity(stream: DataFrame) -> DataFrame:
-    """Running per-player totals over distinct battles; later copies add nothing."""
-    unique = _keyed(stream).withWatermark("battle_time", COPY_HORIZON).dropDuplicatesWithinWatermark(["battle_key"])
+def _too_late(horizon: str) -> Column:
+    return F.coalesce(F.col("file_time") > F.col("battle_time") + F.expr(f"INTERVAL {horizon}"), F.lit(False))
+
+
+def late_battles(stream: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+    """Records that landed more than ``horizon`` after their battle, which :func:`player_activity` leaves out."""
+    return _keyed(stream).where(_too_late(horizon))
+
+
+def player_activity(stream: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
+    """Running per-player totals over distinct battles; later copies add nothing.
+
+    Copies of a battle count if they land within ``horizon`` of it, so each is known for that long after
+    the first has landed.  Later records might repeat a forgotten battle: :func:`late_battles` has them.
+    """
+    timely = _keyed(stream).where(~_too_late(horizon))
+    unique = timely.withWatermark("file_time", horizon).dropDuplicatesWithinWatermark(["battle_key"])
     rows = player_battles(unique.withColumn("day", F.lit(None).cast("date")))
     return rows.groupBy(F.col("player.tag").alias("tag")).agg(
         F.count(F.lit(1)).alias("n_battles"),
@@ -113,21 +129,21 @@ def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     yield first[["battle_key", "source_file", "file_time", "battleTime", "owner_tag"]]
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
+def first_copies(stream: DataFrame, disorder: str = LANDING_DISORDER) -> DataFrame:
     """Each battle once, as its first arriving copy (earliest file time, then smallest file URI)."""
     keyed = (stream.where(F.col("battleTime").isNotNull() & non_empty(F.col("team")) & non_empty(F.col("opponent")))
              .withColumn("battle_key", battle_key())
              .select("battle_key", "source_file", "file_time", "battleTime", F.get(F.col("team"), 0)["tag"].alias("owner_tag")))
-    return (keyed.withWatermark("file_time", "1 hour").groupBy("battle_key")
+    return (keyed.withWatermark("file_time", disorder).groupBy("battle_key")
             .applyInPandasWithState(_first_copy, FIRST_COPY_SCHEMA, SEEN_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def quarantined_lines(stream: DataFrame) -> DataFrame:
+def quarantined_lines(stream: DataFrame, disorder: str = LANDING_DISORDER) -> DataFrame:
     """Bad raw lines with their reason, each (file, line) reported once."""
     bad = line_verdicts(stream).where(F.col("reason").isNotNull())
     return (bad.select("source_file", "line_no", "line", "reason", "file_time")
-            .withWatermark("file_time", "1 hour")
+            .withWatermark("file_time", disorder)
             .dropDuplicatesWithinWatermark(["source_file", "line_no"])
             .drop("file_time"))
 
@@ -149,6 +165,10 @@ def start_player_activity(stream: DataFrame, sink: str, checkpoint: str):
     return start_changelog(player_activity(stream), sink, checkpoint)
 
 
+def start_late_battles(stream: DataFrame, sink: str, checkpoint: str):
+    return start_append(late_battles(stream), sink, checkpoint)
+
+
 def start_first_copies(stream: DataFrame, sink: str, checkpoint: str):
     return start_append(first_copies(stream), sink, checkpoint)
 

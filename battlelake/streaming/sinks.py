@@ -44,17 +44,9 @@ def start_changelog(df: DataFrame, sink: str, checkpoint: str, output_mode: str
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
+def read_changelog(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
     """The latest row per key across all logged batches."""
-    reader = spark.read.option("basePath", sink)
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        log = reader.parquet(f"{sink}/_batch=*")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.option("basePath", sink).parquet(f"{sink}/_batch=*")
     cols = [c for c in log.columns if c not in keys and c != "_batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
