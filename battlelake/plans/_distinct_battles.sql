@@ -10,7 +10,10 @@ keyed AS (
 ),
 distinct_battles AS (
     SELECT * EXCLUDE (rn), CAST(battle_time AS DATE) AS day
-    FROM (SELECT *, row_number() OVER (PARTITION BY battle_key ORDER BY file_time, source_file) AS rn
+    FROM (SELECT *, row_number() OVER (PARTITION BY battle_key ORDER BY file_time, source_file,
+              battleTime IS NULL, type IS NULL, deckSelection IS NULL, isHostedMatch IS NULL, isLadderTournament IS NULL,
+              boatBattleSide IS NULL, boatBattleWon IS NULL, newTowersDestroyed IS NULL, prevTowersDestroyed IS NULL,
+              remainingTowers IS NULL, gameMode IS NULL, arena IS NULL) AS rn
           FROM keyed WHERE battle_time IS NOT NULL)
     WHERE rn = 1
 ),

@@ -51,7 +51,7 @@ def approx_distinct_decks(battles: DataFrame, rsd: float = DISTINCT_RSD) -> Data
 
 def approx_trophy_quantiles(battles: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per arena: exact count and approximate 10th, 50th and 90th percentiles of starting trophies."""
-    d = distinct_battles(battles, ["arena", "team", "opponent"])
+    d = distinct_battles(battles, ["arena", "team", "opponent"], (), ("crowns", "startingTrophies"))
     rows = (player_battles(d, keep=["arena"])
             .select(F.col("arena.id").alias("arena_id"), F.col("player.startingTrophies").alias("t"))
             .where(F.col("t").isNotNull()))

@@ -17,7 +17,7 @@ from battlelake.sources import tables
 
 def matchmaking_gap(battles: DataFrame) -> DataFrame:
     """Per (arena, type): trophy gaps between the two first players and the upset rate."""
-    d = distinct_battles(battles, ["arena", "type", "team", "opponent"])
+    d = distinct_battles(battles, ["arena", "type", "team", "opponent"], (), ("startingTrophies", "crowns"))
     t0, o0 = F.get(F.col("team"), 0), F.get(F.col("opponent"), 0)
     rows = d.select(F.col("arena.id").alias("arena_id"), "type",
                     t0["startingTrophies"].alias("ts"), o0["startingTrophies"].alias("os"),
@@ -34,7 +34,7 @@ def matchmaking_gap(battles: DataFrame) -> DataFrame:
 
 def battle_rollup(battles: DataFrame) -> DataFrame:
     """Distinct battles rolled up by type, game mode and arena, with subtotals and a grand total."""
-    d = distinct_battles(battles, ["type", "gameMode", "arena", "team", "opponent"])
+    d = distinct_battles(battles, ["type", "gameMode", "arena", "team", "opponent"], (), ("tag", "crowns"))
     rows = player_battles(d, keep=["type", "gameMode", "arena"]).select(
         "type", F.col("gameMode.name").alias("game_mode"), F.col("arena.name").alias("arena"), "battle_key",
         F.col("player.tag").alias("tag"), F.col("player.crowns").alias("crowns"))
@@ -47,8 +47,9 @@ def battle_rollup(battles: DataFrame) -> DataFrame:
 
 def boat_battle_summary(battles: DataFrame) -> DataFrame:
     """Per arena: boat battles, attacker wins, unknown outcomes and mean tower counters."""
-    d = distinct_battles(battles, ["type", "arena", "boatBattleSide", "boatBattleWon", "newTowersDestroyed",
-                                   "prevTowersDestroyed", "remainingTowers"]).where(F.col("type") == "boatRaid")
+    # all copies of a battle share its type, so the others need not be told apart
+    d = distinct_battles(battles.where(F.col("type") == "boatRaid"), [
+        "arena", "boatBattleSide", "boatBattleWon", "newTowersDestroyed", "prevTowersDestroyed", "remainingTowers"])
     side, won = F.col("boatBattleSide"), F.col("boatBattleWon")
     attacker_won = ((side == "attacker") & won) | ((side == "defender") & ~won)
     unknown = side.isNull() | won.isNull()
@@ -66,7 +67,7 @@ def tower_damage_summary(battles: DataFrame) -> DataFrame:
     Each battle is summarised inside its row (sums over its players and their
     towers) before one small aggregation by arena.
     """
-    d = distinct_battles(battles, ["arena", "team", "opponent"])
+    d = distinct_battles(battles, ["arena", "team", "opponent"], (), ("crowns", "kingTowerHitPoints", "princessTowersHitPoints"))
     players = F.concat(F.col("team"), F.col("opponent"))
     towers = F.flatten(F.transform(players, lambda p: F.coalesce(p["princessTowersHitPoints"], F.array().cast("array<bigint>"))))
     per_battle = d.select(

@@ -16,6 +16,7 @@ through that shuffle; per-player aggregations downstream use partial
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,43 +54,46 @@ PLAYER_FIELDS = ("clan", "crowns", "kingTowerHitPoints", "name", "princessTowers
                  "trophyChange")
 
 
-def slim_side(side: str, card_fields: Sequence[str] = ANALYTIC_CARD_FIELDS) -> Column:
-    """A side's players with their cards reduced to ``card_fields``."""
+def slim_side(side: str, card_fields: Sequence[str] = ANALYTIC_CARD_FIELDS,
+              player_fields: Sequence[str] = PLAYER_FIELDS) -> Column:
+    """A side's players with only ``player_fields``, and their cards reduced to ``card_fields`` (none: no cards)."""
     def player(p):
-        cards = F.transform(p["cards"], lambda c: F.struct(*[c[f].alias(f) for f in card_fields]))
-        return F.when(p.isNotNull(), F.struct(cards.alias("cards"), *[p[f].alias(f) for f in PLAYER_FIELDS]))
+        cards = [F.transform(p["cards"], lambda c: F.struct(*[c[f].alias(f) for f in card_fields])).alias("cards")] if card_fields else []
+        return F.when(p.isNotNull(), F.struct(*cards, *[p[f].alias(f) for f in player_fields]))
     return F.transform(F.col(side), player)
 
 
+def missing_fields() -> Column:
+    """Which battle-level fields a record lacks, as a number that is 0 for a full record."""
+    flags = [F.col(c).isNull().cast("int") * (1 << bit) for bit, c in enumerate(reversed(BATTLE_LEVEL))]
+    return reduce(lambda a, b: a + b, flags)
+
+
 def distinct_battles(battles: DataFrame, columns: Sequence[str] | None = None,
-                     card_fields: Sequence[str] | None = ANALYTIC_CARD_FIELDS) -> DataFrame:
+                     card_fields: Sequence[str] | None = ANALYTIC_CARD_FIELDS,
+                     player_fields: Sequence[str] = PLAYER_FIELDS) -> DataFrame:
     """One row per ``battle_key`` among keyed records: the copy that landed first.
 
-    ``columns`` limits what travels through the dedup shuffle (the key, time
-    and day are always kept), and players' cards keep only ``card_fields``
-    (``None`` keeps whole cards).  Ties on (file_time, source_file) are exact
-    copies, so the choice is deterministic in value.  A table written by
+    Only ``columns`` (default: all) travel through the dedup shuffle beside the
+    key, time and day.  Players keep only ``player_fields`` and their cards only
+    ``card_fields`` (empty: no cards; ``None``: whole players).  Of copies in the
+    same file, the one that lacks the fewest fields, counted from the first
+    field on, stands for the battle.  A table written by
     :func:`stage_distinct_battles` (it has ``battle_key``) is passed through
     with only ``columns`` selected.
     """
-    if "battle_key" in battles.columns:
-        # Already one row per battle: a table written by stage_distinct_battles.
-        wanted = list(columns) if columns is not None else [c for c in battles.columns if c != "battle_key"]
-        for c in ("battle_time", "day", "team", "opponent"):
-            if c not in wanted:
-                wanted.append(c)
-        return battles.select("battle_key", *wanted)
-    keyed = keyed_battles(battles)
-    wanted = list(columns) if columns is not None else [c for c in keyed.columns if c != "battle_key"]
-    for c in ("battle_time", "day", "team", "opponent"):
-        if c not in wanted:
-            wanted.append(c)
+    staged = "battle_key" in battles.columns
+    source = battles if staged else keyed_battles(battles)
+    wanted = list(columns) if columns is not None else [c for c in source.columns if c != "battle_key"]
+    wanted += [c for c in ("battle_time", "day") if c not in wanted]
+    if staged:
+        return source.select("battle_key", *wanted)
+    order = F.struct(F.col("file_time"), F.col("source_file"), missing_fields().alias("missing"))
+    keyed = source.withColumn("order", order)
     if card_fields is not None:
-        keyed = keyed.withColumn("team", slim_side("team", card_fields)).withColumn("opponent", slim_side("opponent", card_fields))
-    payload = F.struct(*[F.col(c) for c in wanted])
-    order = F.struct(F.col("file_time"), F.col("source_file"))
+        keyed = keyed.withColumns({side: slim_side(side, card_fields, player_fields) for side in ("team", "opponent") if side in wanted})
     return (keyed.groupBy("battle_key")
-            .agg(F.min_by(payload, order).alias("b"))
+            .agg(F.min_by(F.struct(*wanted), "order").alias("b"))
             .select("battle_key", "b.*"))
 
 
@@ -102,7 +106,7 @@ def stage_distinct_battles(battles: DataFrame, out: str) -> str:
     through the nested player and card arrays.  Each run replaces ``out`` whole,
     so stage the whole window of records that analytics should see.
     """
-    distinct = distinct_battles(battles, BATTLE_LEVEL)
+    distinct = distinct_battles(battles, [*BATTLE_LEVEL, "team", "opponent"])
     distinct.write.mode("overwrite").partitionBy("day").parquet(out)
     return out
 

@@ -30,7 +30,7 @@ DECK_FIELDS = ["arena", "type", "team", "opponent"]
 
 def player_decks(battles: DataFrame) -> DataFrame:
     """Decks of distinct battles: one row per player with non-empty cards, with ``deck`` and ``result``."""
-    distinct = distinct_battles(battles, DECK_FIELDS)
+    distinct = distinct_battles(battles, DECK_FIELDS, player_fields=("tag", "crowns", "startingTrophies"))
     return decks(player_battles(distinct, keep=["arena", "type"]))
 
 
@@ -69,7 +69,7 @@ def card_matchup_matrix(battles: DataFrame) -> DataFrame:
     battle (at most a few dozen pairs per battle); the pair counts are combined
     map-side, so the shuffle carries at most one row per card pair per task.
     """
-    distinct = distinct_battles(battles, ["team", "opponent"])
+    distinct = distinct_battles(battles, ["team", "opponent"], ("id",), ("crowns",))
     t_c, o_c = F.get(F.col("team"), 0)["crowns"], F.get(F.col("opponent"), 0)["crowns"]
     sides = F.array(
         F.struct(_side_card_ids("team").alias("own"), _side_card_ids("opponent").alias("other"), (t_c > o_c).alias("won")),

@@ -201,7 +201,7 @@ def trophy_leaderboard_daily(battles: DataFrame, top: int = 100) -> DataFrame:
 
 def player_head_to_head(battles: DataFrame) -> DataFrame:
     """Per pair of players who met on opposite sides: battles and wins of each (tag_a < tag_b)."""
-    distinct = distinct_battles(battles, ["team", "opponent"])
+    distinct = distinct_battles(battles, ["team", "opponent"], (), ("tag", "crowns"))
     t_c, o_c = F.get(F.col("team"), 0)["crowns"], F.get(F.col("opponent"), 0)["crowns"]
     team_result = F.when(t_c > o_c, F.lit(1)).when(t_c < o_c, F.lit(-1)).when(t_c == o_c, F.lit(0))
     meets = F.flatten(F.transform(F.col("team"), lambda t: F.transform(
@@ -219,8 +219,7 @@ def player_head_to_head(battles: DataFrame) -> DataFrame:
 
 def duo_partner_stats(battles: DataFrame) -> DataFrame:
     """Per teammate pair of two-versus-two battles: battles, wins, draws, win rate, first and last played."""
-    distinct = distinct_battles(battles, ["team", "opponent"]).where(
-        (F.size("team") == 2) & (F.size("opponent") == 2))
+    distinct = distinct_battles(battles.where("size(team) = 2 and size(opponent) = 2"), ["team", "opponent"], (), ("tag", "crowns"))
     t_c, o_c = F.get(F.col("team"), 0)["crowns"], F.get(F.col("opponent"), 0)["crowns"]
 
     def pair(side: str, own: Column, other: Column) -> Column:
