@@ -38,3 +38,8 @@ def battle_lines(spark: SparkSession, root: str) -> DataFrame:
 def cards(spark: SparkSession, root: str) -> DataFrame:
     """The card catalog (a small dimension table, read as is)."""
     return spark.read.parquet(table_path(root, "cards"))
+
+
+def patches(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar of game updates (a small dimension table, read as is)."""
+    return spark.read.parquet(table_path(root, "patches"))

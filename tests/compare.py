@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("battles", "battle_lines", "cards")
+TABLES = ("battles", "battle_lines", "cards", "patches")
 
 
 def normalize(value, digits: int = 6):
