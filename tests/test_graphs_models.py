@@ -134,24 +134,24 @@ def test_bradley_terry_is_a_fixed_point(medium):
         d = tuple(r["deck"])
         s = strength[d]
         assert r["wins"] == wins[d] and r["losses"] == losses[d]
-        assert s * (denom[d] + 2.0 / (s + 1.0)) == pytest.approx(wins[d] + 1.0, rel=1e-7)
-
-
-def test_distributed_bradley_terry_equals_local(spark):
-    # Checked at a looser tolerance than the query's, as above.
-    # Made-up head-to-head results among four decks, named by their card ids.
-    pairs = [("1,2", "3,4"), ("1,2", "5,6"), ("3,4", "5,6"), ("5,6", "1,2"), ("7,8", "1,2"), ("3,4", "7,8")]
-    games = spark.createDataFrame(pairs, "w string, l string")
-    decks_df = games.select(F.col("w").alias("d")).unionByName(games.select(F.col("l").alias("d"))).distinct()
-    record = (games.select(F.col("w").alias("d"), F.lit(1).alias("win"), F.lit(0).alias("loss"))
-              .unionByName(games.select(F.col("l").alias("d"), F.lit(0).alias("win"), F.lit(1).alias("loss")))
-              .groupBy("d").agg(F.sum("win").alias("wins"), F.sum("loss").alias("losses")))
-    names = sorted({p for pair in pairs for p in pair})
-    index = {d: i for i, d in enumerate(names)}
-    local = graphs._bradley_terry_local(np.array([index[w] for w, _ in pairs]), np.array([index[l] for _, l in pairs]), len(names))
-    dist = {r["d"]: r["strength"] for r in graphs._bradley_terry_distributed(games, decks_df, record, tol=1e-6).collect()}
-    for d, i in index.items():
-        assert dist[d] == pytest.approx(local[i], rel=1e-4)
+        assert s * (denom[d] + 2.0 / (s + 1.0)) == pytest.approx(wins[d] + 1.0, rel=1e-9)
+
+
+def test_deck_strengths_equal_plain_iteration(spark):
+    # Made-up head-to-head results among five decks, one of them against itself.
+    pairs = [(1, 2), (1, 3), (2, 3), (3, 1), (4, 1), (2, 4), (2, 2), (1, 2), (5, 5)]
+    games = spark.createDataFrame([([w], [l]) for w, l in pairs], "winner array<bigint>, loser array<bigint>")
+    strength = dict.fromkeys(range(1, 6), 1.0)
+    for _ in range(5_000):
+        strength = {d: (1 + sum(w == d for w, _ in pairs)) / (
+            2 / (s + 1) + sum(((w == d) + (l == d)) / (strength[w] + strength[l]) for w, l in pairs)) for d, s in strength.items()}
+    got = {r["deck"][0]: (r["strength"], r["wins"], r["losses"]) for r in graphs.deck_strengths(games).collect()}
+    for d, s in strength.items():
+        assert got[d] == (pytest.approx(s, rel=1e-9), sum(w == d for w, _ in pairs), sum(l == d for _, l in pairs))
+
+
+def test_deck_strengths_of_no_games(spark):
+    assert graphs.deck_strengths(spark.createDataFrame([], "winner array<bigint>, loser array<bigint>")).collect() == []
 
 
 def test_outcome_model_quality_on_held_out_days(spark, medium, scratch):
