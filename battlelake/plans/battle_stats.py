@@ -36,10 +36,11 @@ def battle_rollup(battles: DataFrame) -> DataFrame:
     """Distinct battles rolled up by type, game mode and arena, with subtotals and a grand total."""
     d = distinct_battles(battles, ["type", "gameMode", "arena", "team", "opponent"], (), ("tag", "crowns"))
     rows = player_battles(d, keep=["type", "gameMode", "arena"]).select(
-        "type", F.col("gameMode.name").alias("game_mode"), F.col("arena.name").alias("arena"), "battle_key",
+        "type", F.col("gameMode.name").alias("game_mode"), F.col("arena.name").alias("arena"), "side", "pos",
         F.col("player.tag").alias("tag"), F.col("player.crowns").alias("crowns"))
+    first = (F.col("side") == "team") & (F.col("pos") == 0)  # each battle counts by its first player
     rolled = rows.rollup("type", "game_mode", "arena").agg(
-        F.grouping_id().alias("gid"), F.count_distinct("battle_key").alias("n_battles"),
+        F.grouping_id().alias("gid"), F.count_if(first).alias("n_battles"),
         F.count_distinct("tag").alias("n_players"), F.avg("crowns").alias("avg_crowns"))
     level = (F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).when(F.col("gid") == 3, 2).otherwise(3)).cast("int")
     return rolled.select("type", "game_mode", "arena", level.alias("level"), "n_battles", "n_players", "avg_crowns")

@@ -1,14 +1,14 @@
 """Frequent card sets: every set of 2 to 4 card ids held together in enough decks.
 
 Exact, level-wise Apriori on Spark.  Level 1 counts single cards; each deck
-is reduced to its frequent cards.  Level k forms, inside each deck's row, the
+is reduced to its frequent cards, and equal decks become one row with their uses.  Level k forms, inside each deck's row, the
 k-sets that extend one of the deck's frequent (k-1)-sets by a later card and
 whose every (k-1)-subset is frequent; these candidates are counted with
 partial aggregation and the frequent ones become the next level's frontier
 (a hash-set intersection per deck with the level's frequent keys).
 
-Intermediate levels are persisted while the levels are mined and released
-once the (small) result is checkpointed to the shared checkpoint folder.
+The decks and each level's sets are written to the shared checkpoint folder,
+so that a lost executor costs one level at most.
 
 The frequent sets of one level travel to the tasks as a scalar array of keys.
 Its size is bounded independently of the data volume: every deck holds at
@@ -18,13 +18,14 @@ k-sets can reach the threshold (3,500 for m = 8, k = 4, 2%).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from battlelake.plans.battles import win_flag
 from battlelake.plans.card_stats import player_decks
-from battlelake.session import checkpoint, work_root
+from battlelake.session import work_root, write_and_read
 from battlelake.sources import tables
 
 
@@ -38,48 +39,31 @@ def _extend(sets: Column, items: Column) -> Column:
         F.filter(items, lambda x: x > F.element_at(s, -1)), lambda x: F.concat(s, F.array(x)))))
 
 
-def _count(cands: DataFrame, total: int, threshold: float) -> DataFrame:
-    return (cands.select(F.explode("cands").alias("cards"), "win").groupBy("cards")
-            .agg(F.count(F.lit(1)).alias("n_decks"), F.sum("win").cast("long").alias("wins"))
-            .where(F.col("n_decks") >= threshold))
-
-
 def frequent_card_sets(battles: DataFrame, min_support: float = 0.02, max_size: int = 4) -> DataFrame:
     """Card sets of 2..``max_size`` ids contained in at least ``min_support`` of all decks, with win rates."""
-    decks = player_decks(battles).select("deck", win_flag().alias("win")).persist(StorageLevel.MEMORY_AND_DISK)
-    total = decks.count()
+    decks = write_and_read(player_decks(battles).groupBy("deck").agg(F.count(F.lit(1)).alias("uses"), F.sum(win_flag()).alias("wins")), "decks")
+    total = decks.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
     threshold = min_support * total
-    items = (decks.select(F.explode("deck").alias("card_id")).groupBy("card_id").agg(F.count(F.lit(1)).alias("n"))
+    items = (decks.select(F.explode("deck").alias("card_id"), "uses").groupBy("card_id").agg(F.sum("uses").alias("n"))
              .where(F.col("n") >= threshold).agg(F.array_sort(F.collect_list("card_id"))).scalar())
-    current = (decks.withColumn("items", items)
-               .select(F.array_sort(F.array_intersect("deck", "items")).alias("deck"), "win")
-               .where(F.size("deck") >= 2)
-               .withColumn("frontier", F.transform("deck", lambda x: F.array(x))))
+    current = write_and_read(
+        decks.withColumn("items", items).groupBy(F.array_sort(F.array_intersect("deck", "items")).alias("deck"))
+        .agg(F.sum("uses").alias("uses"), F.sum("wins").alias("wins")).where(F.size("deck") >= 2), "frequent-decks")
+    current = current.withColumn("frontier", F.transform("deck", lambda x: F.array(x)))
     levels = []
-    kept = [decks]
-    for k in range(2, max_size + 1):
-        staged = (current.select("deck", "win", _extend(F.col("frontier"), F.col("deck")).alias("cands"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        kept.append(staged)
-        counted = _count(staged, total, threshold).persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(counted)
-        levels.append(counted)
-        if k == max_size:
-            break
-        keys = counted.agg(F.collect_list(_key(F.col("cards")))).scalar()
+    for size in range(2, max_size + 1):
+        staged = current.select("deck", "uses", "wins", _extend(F.col("frontier"), F.col("deck")).alias("cands"))
+        counted = staged.select(F.explode("cands").alias("cards"), "uses", "wins").groupBy("cards").agg(
+            F.sum("uses").alias("n_decks"), F.sum("wins").alias("wins")).where(F.col("n_decks") >= threshold)
+        levels.append(write_and_read(counted, "frequent-sets"))
+        keys = levels[-1].agg(F.collect_list(_key(F.col("cards")))).scalar()
         frequent_here = F.array_intersect(F.transform("cands", _key), F.col("level_keys"))
         current = (staged.withColumn("level_keys", keys)
-                   .select("deck", "win", F.transform(frequent_here, lambda key: F.split(key, ",").cast("array<bigint>")).alias("frontier"))
+                   .select("deck", "uses", "wins", F.transform(frequent_here, lambda key: F.split(key, ",").cast("array<bigint>")).alias("frontier"))
                    .where(F.size("frontier") > 0))
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    result = checkpoint(result)
-    for df in kept:
-        df.unpersist()
-    return result.select("cards", F.size("cards").alias("size"), "n_decks",
-                         (F.col("n_decks") / total).cast("double").alias("support"),
-                         (F.col("wins") / F.col("n_decks")).cast("double").alias("win_rate"))
+    return reduce(DataFrame.unionByName, levels).select(
+        "cards", F.size("cards").alias("size"), "n_decks", (F.col("n_decks") / total).cast("double").alias("support"),
+        (F.col("wins") / F.col("n_decks")).cast("double").alias("win_rate"))
 
 
 def run_frequent_card_sets(spark: SparkSession, root: str) -> DataFrame:
