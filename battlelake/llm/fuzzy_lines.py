@@ -1,10 +1,11 @@
 """Keep one of each group of equal or nearly equal lines across a corpus.
 
-Lines are compared without case, punctuation and digits.  Each normalised line gets a
-64-bit SimHash of its words.  Two lines link when their SimHashes differ in at most two bits and their
-edit similarity, counted in words, reaches the threshold.  Of four blocks of bits, two at least are then
-untouched, so linked lines meet in the bucket of some pair of blocks, and few lines meet by chance.  One
-occurrence of each connected group stays, the first by document id and position.
+Lines are compared without case, punctuation and digits.  Two lines link when their edit similarity,
+counted in words, reaches the threshold.  Each edit breaks at most two pairs of neighbouring words, so
+linked lines share most of their pairs.  Put in one order for all lines, the first few pairs of both then
+have one in common: lines meet in the bucket of such a pair, and no link is lost.  Pairs of long words come
+first, since few lines have them.  One occurrence of each connected group stays, the first by document id
+and position.
 
 A bucket's lines are first held against its smallest line alone.  Most of them prove similar to it and
 need no comparison with each other; only lines that don't are then compared with the bucket's others.
@@ -16,58 +17,33 @@ of all documents share costs one row, and texts only move once links are to be v
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from battlelake.operators.components import connected_components
 from battlelake.session import write_and_read
 
-RADIUS = 2
-BLOCKS = ((0, 16), (16, 16), (32, 16), (48, 16))  # first bit and width
-# SimHash counts three bits side by side in each of 21 bigints, for up to so many words
-_MOST_WORDS = (1 << 20) - 1
-_LANES = 1 | 1 << 21 | 1 << 42
-
 
 def normalise(line: Column) -> Column:
     """Lower case, without digits and punctuation."""
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M} ]+", ""))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """``lines`` without their column ``normal`` but with its ``simhash``: a bit is set if over half of the words' hashes set it.
+def word_pairs(words: Column, similarity: float) -> Column:
+    """Of a line's pairs of neighbouring words, those of which any similar line has at least one too.
 
-    Lines without words are left out.  Those of over a million words get a null SimHash.
+    With ``n`` words and a share ``d`` of them edited, all but ``2 * d * n`` pairs survive, so one more than
+    that are taken.  This holds for similarities over two thirds.
     """
-    keys = [c for c in lines.columns if c != "normal"]
-    words = lines.select(*keys, F.explode(F.split("normal", " ")).alias("word")).where("word != ''").select(*keys, F.xxhash64("word").alias("hash"))
-    counted = words.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(F.shiftrightunsigned("hash", 63)).alias("last"), *[
-        F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_LANES))).alias(f"c{k}") for k in range(21)])
-    # this lifts a count to 2 ** 20 or more exactly if it is over half of n
-    lift = (_MOST_WORDS - F.floor(F.col("n") / 2)) * F.lit(_LANES)
-    bits = F.when(2 * F.col("last") > F.col("n"), F.lit(-(1 << 63))).otherwise(F.lit(0).cast("bigint"))
-    for k in range(21):
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.col(f"c{k}") + lift, 20).bitwiseAND(F.lit(_LANES)), k))
-    return counted.select(*keys, F.when(F.col("n") <= _MOST_WORDS, bits).alias("simhash"))
-
-
-def _mask(blocks: tuple) -> int:
-    mask = sum(((1 << width) - 1) << start for start, width in blocks)
-    return mask - (1 << 64) if mask >> 63 else mask
-
-
-def buckets(lines: DataFrame) -> DataFrame:
-    """(blocks, key, line, simhash): each line in one bucket for each pair of blocks, dealt out by bucket."""
-    masks = [_mask(pair) for pair in combinations(BLOCKS, len(BLOCKS) - RADIUS)]
-    keys = F.posexplode(F.array(*[F.col("simhash").bitwiseAND(F.lit(mask)) for mask in masks])).alias("blocks", "key")
-    return lines.where("simhash is not null").select("line", "simhash", keys).repartition("blocks", "key")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.when(b.isNotNull(), F.shiftleft(
+        F.greatest(255 - F.length(a) - F.length(b), F.lit(0)).cast("bigint"), 55).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 9))).otherwise(F.lit((1 << 63) - 1)))
+    taken = F.floor(2 * (1 - similarity) * F.size(words) + 1e-9).cast("int") + 1
+    return F.array_distinct(F.slice(F.sort_array(pairs), F.lit(1), taken))
 
 
-def as_letters(normal: Column) -> Column:
+def as_letters(words: Column) -> Column:
     """One letter per word, equal for equal words, so that an edit distance counts words."""
-    codes = F.transform(F.split(normal, " "), lambda word: F.hex(F.lit(0x3400) + F.pmod(F.xxhash64(word), F.lit(27_000))))
+    codes = F.transform(words, lambda word: F.hex(F.lit(0x3400) + F.pmod(F.xxhash64(word), F.lit(27_000))))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -89,33 +65,37 @@ def _marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str, how:
 
 def _groups(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """(node, component) of the distinct lines that link to others."""
-    placed = buckets(distinct)
-    crowded = placed.groupBy("blocks", "key").agg(F.min("line").alias("pivot"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    placed = write_and_read(placed.join(crowded, ["blocks", "key"]).select("blocks", "key", "line", "simhash", "pivot"), "similar-lines")
-    letters = write_and_read(_letters(docs, distinct, placed.select("line").distinct(), id_col, text_col), "line-letters")
+    letters = write_and_read(_letters(docs, distinct, id_col, text_col, similarity), "line-letters")
+    placed = letters.select("line", F.explode("pairs").alias("key")).repartition("key")
+    crowded = placed.groupBy("key").agg(F.min("line").alias("pivot"), F.max("line").alias("last")).where("pivot < last").drop("last")
+    placed = write_and_read(placed.join(crowded, "key"), "similar-lines")
+    sizes, letters = letters.select("line", F.length("letters").alias("size")), letters.select("line", "letters")
     stars = write_and_read(verify(placed.where("line != pivot").select(F.col("line").alias("a"), F.col("pivot").alias("b")).distinct(), letters, similarity), "line-links")
     groups = connected_components(stars)
 
     component = F.coalesce("component", "line")
-    known = placed.join(groups.withColumnRenamed("node", "line"), "line", "left").select("blocks", "key", "line", "simhash", "pivot", component.alias("component"))
+    known = placed.join(sizes, "line").join(groups.withColumnRenamed("node", "line"), "line", "left").select("key", "line", "size", "pivot", component.alias("component"))
     known = write_and_read(known, "similar-lines")
-    pivots = known.where("line = pivot").select("blocks", "key", F.col("component").alias("main"))
-    apart = known.join(pivots, ["blocks", "key"]).where("component != main").select(
-        "blocks", "key", F.col("line").alias("a"), F.col("simhash").alias("left"), F.col("component").alias("own"))
-    near = (F.col("component") != F.col("own")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("left"))) <= RADIUS)
-    others = apart.join(known, ["blocks", "key"]).where(near).select("a", F.col("line").alias("b"), "own", "component").distinct()
+    pivots = known.where("line = pivot").select("key", F.col("component").alias("main"))
+    apart = known.join(pivots, "key").where("component != main").select(
+        "key", F.col("line").alias("a"), F.col("size").alias("own_size"), F.col("component").alias("own"))
+    near = (F.col("component") != F.col("own")) & (F.least("size", "own_size") >= similarity * F.greatest("size", "own_size") - 1e-9)
+    others = apart.join(known, "key").where(near).select("a", F.col("line").alias("b"), "own", "component").distinct()
     # only the groups found so far take part in the second search, by their smallest line
     merged = write_and_read(connected_components(verify(others, letters, similarity), "own", "component").toDF("group", "merged"), "line-groups")
     return (groups.join(merged, groups["component"] == merged["group"], "left").select("node", F.coalesce("merged", "component").alias("component"))
             .unionByName(merged.toDF("node", "component")))
 
 
-def _letters(docs: DataFrame, distinct: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(line, letters) of the wanted lines, taken from the documents where they first occur."""
-    places = distinct.join(wanted, "line").select("line", "first.*").groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "place")).alias("places"))
+def _letters(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """(line, letters, pairs) of the lines long enough for an edit, taken from the documents where they first occur."""
+    places = distinct.select("line", "first.*").groupBy("id", "text_key").agg(F.collect_list(F.struct("line", "place")).alias("places"))
     texts = _marked(docs.select(id_col, text_col), places, id_col, text_col, "inner")
-    return texts.select(F.split(text_col, "\n").alias("raw"), F.explode("__mark").alias("at")).select(
-        "at.line", as_letters(normalise(F.col("raw")[F.col("at.place")])).alias("letters")).distinct()
+    lines = texts.select(F.split(text_col, "\n").alias("raw"), F.explode("__mark").alias("at")).select(
+        "at.line", F.split(normalise(F.col("raw")[F.col("at.place")]), " ").alias("words"))
+    editable = F.size("words") * (1 - similarity) >= similarity - 1e-9
+    lines = lines.where(editable).select("line", as_letters(F.col("words")).alias("letters"), word_pairs(F.col("words"), similarity).alias("pairs"))
+    return lines.dropDuplicates(["line"])
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -129,10 +109,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keys = [F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key")]
     lines = docs.where(text.isNotNull()).select(*keys, F.posexplode(F.split(text, "\n")).alias("place", "raw"))
     lines = lines.select("id", "text_key", "place", normalise(F.col("raw")).alias("normal"))
-    named = write_and_read(simhashes(lines.withColumns({"line": F.xxhash64("normal"), "check": F.xxhash64(F.lit(1), "normal")})), "lines")
+    lines = lines.where("normal != ''").select("id", "text_key", "place", F.xxhash64("normal").alias("line"), F.xxhash64(F.lit(1), "normal").alias("check"))
+    named = write_and_read(lines, "lines")
 
     occurrence = F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "place")
-    distinct = write_and_read(named.groupBy("line", "check").agg(F.min(occurrence).alias("first"), F.any_value("simhash").alias("simhash")), "distinct-lines")
+    distinct = write_and_read(named.groupBy("line", "check").agg(F.min(occurrence).alias("first")), "distinct-lines")
     groups = _groups(docs, distinct, id_col, text_col, similarity)
 
     members = distinct.join(groups.withColumnRenamed("node", "line"), "line")

@@ -52,22 +52,33 @@ def test_lines_keep_one_of_each_group(spark):
     assert kept[4, 5][0] == "one two three" and kept[None, 1] == ("", 1, 1)
 
 
-def test_similar_lines_match_a_plain_search(spark):
-    pick, lines = random.Random(4), []
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+@pytest.mark.parametrize("size", [4, 5, 10, 32, 80])
+def test_similar_lines_match_a_plain_search(spark, size):
+    pick, lines = random.Random(size), []
     for seed in range(12):
-        base = prose(seed, 80).split()
+        base = prose(seed, size).split()
         for _ in range(6):
             words = list(base)
-            for _ in range(pick.randrange(3)):
-                words[pick.randrange(len(words))] = pick.choice(WORDS)
+            for _ in range(pick.randrange(size // 4 + 2)):
+                place = pick.randrange(len(words))
+                words[place:place + pick.randrange(2)] = [pick.choice(WORDS)] * pick.randrange(2)
             lines.append(" ".join(words))
+    split = [line.split() for line in lines]
+    group = list(range(len(lines)))
+    links = [[j for j in range(len(lines)) if 5 * word_edits(split[j], split[k]) <= max(len(split[j]), len(split[k]))] for k in range(len(lines))]
+    for _ in lines:
+        group = [min(group[j] for j in links[k]) for k in range(len(lines))]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
-    hashes = {r.k: r.simhash for r in fuzzy_lines.simhashes(docs.select(F.col("doc_id").alias("k"), F.col("text").alias("normal"))).collect()}
-    kept = {r.doc_id for r in fuzzy_lines.dedup_lines(docs).collect() if r.text}
-    for k in range(len(lines)):  # whatever links to an earlier line by its SimHash is gone
-        close = [j for j in range(k) if j // 6 == k // 6 and bin((hashes[j] ^ hashes[k]) & (1 << 64) - 1).count("1") <= fuzzy_lines.RADIUS]
-        assert not (close and k in kept)
-    assert all(any(k in kept for k in range(6 * g, 6 * g + 6)) for g in range(12))
+    assert {r.doc_id for r in fuzzy_lines.dedup_lines(docs).collect() if r.text} == set(group)
 
 
 def test_vectors_match_a_plain_search(spark):
