@@ -113,8 +113,8 @@ class PassageIndex:
         for passage, band in keys[:, passed].T.tolist():
             width = max(1, int(self.edits[passage]))
             match = self._verify(text, passage, band * width, (band + 2) * width)
-            if match and (passage, match[1]) not in found:
-                found.add((passage, match[1]))
+            if match and (passage, match[2]) not in found:
+                found.add((passage, match[2]))
                 yield passage, *match
 
     def _verify(self, text: bytes, passage: int, low: int, high: int) -> tuple[int, int, int] | None:
@@ -123,25 +123,36 @@ class PassageIndex:
         exact = text.find(wanted, max(0, low - budget), high + len(wanted) + budget)
         if exact >= 0:
             return 0, exact, exact + len(wanted)
-        edits, end = banded_alignment(wanted, text, low - budget, high + budget)
-        return (edits, max(0, end - len(wanted)), end) if edits <= budget else None
-
-
-def banded_alignment(wanted: bytes, text: bytes, low: int, high: int) -> tuple[int, int]:
-    """(edits, end): the fewest edits that turn ``wanted`` into a part of ``text`` while staying on the diagonals from low to high."""
+        # an alignment stays within one of the joined texts; only one has room for the passage here
+        at = max(0, low - budget)
+        for part in text[at:high + budget + len(wanted)].split(b"\n"):
+            if len(part) >= len(wanted) - budget:
+                edits, start, end = banded_alignment(wanted, part, low - budget - at, high + budget - at)
+                if edits <= budget:
+                    return edits, at + start, at + end
+            at += len(part) + 1
+        return None
+
+
+def banded_alignment(wanted: bytes, text: bytes, low: int, high: int) -> tuple[int, int, int]:
+    """(edits, start, end): the fewest edits that turn ``wanted`` into a part of ``text`` while staying on the diagonals from low to high."""
     lanes = np.arange(low, high + 1)
-    padded = np.frombuffer(text[max(0, low):high + len(wanted)], np.uint8)
+    padded = np.frombuffer(text[max(0, low):max(0, high + len(wanted))], np.uint8)
     far = len(wanted) + len(lanes)
     cost = np.where((lanes >= 0) & (lanes <= len(text)), 0, far)
+    start, order = lanes, np.arange(len(lanes))
     for row, letter in enumerate(wanted):
         at = lanes + row  # the text position that a diagonal step reads
         inside = (at >= 0) & (at < len(text))
         read = padded[np.clip(at - max(0, low), 0, len(padded) - 1)] if len(padded) else np.zeros(len(lanes), np.uint8)
         step = np.where(inside, cost + (read != letter), far)
-        step[:-1] = np.minimum(step[:-1], cost[1:] + 1)  # a letter of the passage is missing from the text
-        cost = np.minimum.accumulate(step - lanes) + lanes  # letters that the text has besides
+        missing = np.append(cost[1:] + 1 < step[:-1], False)  # a letter of the passage is missing from the text
+        step[missing], start = cost[1:][missing[:-1]] + 1, np.where(missing, np.append(start[1:], 0), start)
+        least = np.minimum.accumulate(step - lanes)  # letters that the text has besides
+        start = start[np.maximum.accumulate(np.where(step - lanes == least, order, 0))]
+        cost = least + lanes
     best = int(np.argmin(cost))
-    return int(cost[best]), int(lanes[best]) + len(wanted)
+    return int(cost[best]), int(start[best]), int(lanes[best]) + len(wanted)
 
 
 def blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> Iterator[list[tuple[int, bytes]]]:
@@ -168,8 +179,7 @@ def search_texts(index: PassageIndex, texts: Iterable[bytes | None]) -> Iterator
             joined = b"\n".join(buffer)
             for passage, edits, start, end in index.search(joined):
                 owner = int(np.searchsorted(starts, start, side="right")) - 1
-                if end <= starts[owner + 1]:
-                    yield first + owner, passage, edits, int(start - starts[owner]), joined[start:end]
+                yield first + owner, passage, edits, int(start - starts[owner]), joined[start:end]
             buffer, first, size = [], row + 1, 0
 
 

@@ -256,6 +256,22 @@ def test_leaks_within_the_edit_budget_are_found(spark):
     assert decontaminate.without_leaks(table, benchmark).count() == len(docs) - 13
 
 
+@pytest.mark.parametrize("missing", [1, 2, 5])
+def test_leaks_at_the_edges_of_a_text(missing):
+    # letters are left out on purpose
+    item, other = prose(1, 30).encode(), prose(2, 30).encode()
+    index = decontaminate.PassageIndex([(7, item)])
+    texts = [other, item[missing:] + b" " + other, other + b" " + item[:-missing], other]
+    found = {row: (edits, start, text) for row, _, edits, start, text in decontaminate.search_texts(index, texts) if len(text) > len(item) - 6}
+    assert found == {1: (missing, 0, item[missing:]), 2: (missing, len(other) + 1, item[:-missing])}
+
+
+def test_a_passage_split_between_texts_is_no_leak():
+    item = prose(1, 12).encode()
+    half = item.index(b" ", 30)
+    assert not list(decontaminate.search_texts(decontaminate.PassageIndex([(7, item)]), [item[:half], item[half + 1:]]))
+
+
 def test_urls(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/")]
     urls = ["http://A.Example.ORG/es/1?q#f", "https://example.org", "http://x.org/a", "http://notexample.org/es/1", None, "no url", "http://e.com:80/x", "x://Ä.net/p?a/b", "://"]
