@@ -6,6 +6,8 @@ passage position) that lie within ``e`` of each other.  Shared q-grams are there
 overlapping bands of diagonals; bands that reach the bound name a region, which a banded alignment
 verifies.  Nothing within the edit budget is lost and nothing beyond it is kept.
 
+Items are searched whole and as short overlapping passages, so a quote of part of an item is found too.
+
 The benchmark is the stated query set: it goes to tasks in blocks of bounded size, each block against
 all documents.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 Q = 12
 EDIT_RATE = 0.05
 PASSAGE = 512  # longer items are searched as overlapping passages of this many bytes
+QUOTE = 128  # and so are all items longer than this; a quote of one and a half times as much holds one whole
 BLOCK_BYTES = 4_000_000
 _STEP = 1 << 20
 _TABLE_BITS = 22
@@ -57,9 +60,12 @@ class PassageIndex:
         for item, raw in items:
             text = normalise(raw)
             starts = range(0, max(1, len(text) - PASSAGE // 2), PASSAGE // 2) if len(text) > PASSAGE else [0]
-            for part, start in enumerate(starts):
+            spans = [(start, start + PASSAGE) for start in starts]
+            if len(text) > QUOTE:
+                spans += [(start, start + QUOTE) for start in [*range(0, len(text) - QUOTE, QUOTE // 2), len(text) - QUOTE]]
+            for part, (start, end) in enumerate(spans):
                 if text:
-                    self.items.append(item), self.parts.append(part), self.texts.append(text[start:start + PASSAGE])
+                    self.items.append(item), self.parts.append(part), self.texts.append(text[start:end])
         sizes = np.array([len(t) for t in self.texts], dtype=np.int64)
         # the budget never exceeds what the lemma can still guarantee one shared q-gram for
         self.edits = np.maximum(0, np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q))

@@ -266,6 +266,15 @@ def test_leaks_at_the_edges_of_a_text(missing):
     assert found == {1: (missing, 0, item[missing:]), 2: (missing, len(other) + 1, item[:-missing])}
 
 
+@pytest.mark.parametrize("size", [150, 390, 3000])
+def test_quotes_of_part_of_an_item_are_leaks(size):
+    item = prose(1, size // 4).encode()[:size]
+    index = decontaminate.PassageIndex([(7, item)])
+    quotes = [item[start:start + 192] for start in range(0, max(1, size - 191), 17)]
+    texts = [b" ".join([prose(2, 40).encode(), quote, prose(3, 40).encode()]) for quote in quotes]
+    assert {row for row, *_ in decontaminate.search_texts(index, texts)} == set(range(len(texts)))
+
+
 def test_a_passage_split_between_texts_is_no_leak():
     item = prose(1, 12).encode()
     half = item.index(b" ", 30)
