@@ -1,7 +1,7 @@
 """Render web pages to the text a reader would see, keeping their layout.
 
 A small tree builder follows HTML's implied tags (an item ends where the next one begins, a paragraph
-ends before a block) and drops what isn't shown: scripts, styles, the head, comments and hidden
+ends before a block, the head before what can't stand in it) and drops what isn't shown: scripts, styles, the head, comments and hidden
 elements.  The renderer walks the tree and keeps blocks apart, marks list items, and aligns the cells
 of tables in columns.  Nothing visible is left out, navigation and footers included.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 UNSEEN = frozenset("head script style title template noscript iframe datalist audio video canvas svg object".split())
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table ul""".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
@@ -52,10 +53,10 @@ def build_tree(source: str) -> Node:
     while at < len(source):
         token = _TOKEN.search(source, at)
         if not token:
-            stack[-1].children.append(html.unescape(source[at:]))
+            _add_text(stack, source[at:])
             break
         if token.start() > at:
-            stack[-1].children.append(html.unescape(source[at:token.start()]))
+            _add_text(stack, source[at:token.start()])
         at = token.end()
         closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3) or ""
         if not tag:
@@ -81,7 +82,15 @@ def build_tree(source: str) -> Node:
     return root
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+        stack.pop()
+    stack[-1].children.append(html.unescape(text))
+
+
 def _end_implied(stack: list[Node], tag: str) -> None:
+    if stack[-1].tag == "head" and tag not in IN_HEAD:
+        stack.pop()
     if tag in BLOCKS:
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag == "p":

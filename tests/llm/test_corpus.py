@@ -28,6 +28,13 @@ def test_pages_keep_their_layout():
     assert html_text.render(html_text.build_tree(page)) == "A & B\n\none\n\ntwo three\nfour\n\n- x\n- y\n  1. z\n\nname       n\nlong name  1\n\nend < 5"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><h1>A</h1><p>B", "A\n\nB"), ("<html><head>\n<meta charset=utf-8><style>x</style>\nA<p>B", "A\n\nB"),
+    ("<head><title>T</title><body>A", "A"), ("<head><script>x</script></head>A", "A")])
+def test_an_open_head_ends_before_the_text(page, text):
+    assert html_text.render(html_text.build_tree(page)) == text
+
+
 @pytest.mark.parametrize("page", ["", "<", "<div>" * 50_000 + "x", "</p></table><td>", "<!-- open", "<a href='", "&#xffffffff;&nope;", "<li>" * 3000])
 def test_broken_pages_render(page):
     html_text.render(html_text.build_tree(page))
