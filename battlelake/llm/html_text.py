@@ -32,7 +32,9 @@ IMPLIED_ENDS = {
 IMPLIED_ENDS = {tag: (frozenset(ends.split()), frozenset(stops.split())) for tag, (ends, stops) in IMPLIED_ENDS.items()}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|(?:content-)?visibility\s*:\s*hidden)\b", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -43,7 +45,22 @@ class Node:
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.children, self.attributes = tag, [], attributes
-        self.shown = tag not in UNSEEN and not (attributes and _HIDDEN.search(attributes))
+        self.shown = tag not in UNSEEN and not (attributes and _hides(attributes))
+
+
+def parse_attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name, empty for a name alone; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _hides(source: str) -> bool:
+    if not _MAY_HIDE.search(source):
+        return False
+    attributes = parse_attributes(source)
+    return "hidden" in attributes or attributes.get("type", "").strip().lower() == "hidden" or bool(_UNSEEN_STYLE.search(attributes.get("style", "")))
 
 
 def build_tree(source: str) -> Node:
@@ -156,8 +173,7 @@ def _open(node: Node, page: Page, numbers: list, tables: list) -> Page:
     if tag == "br":
         page.end_line()
     elif tag == "img":
-        alt = re.search(r"""\balt\s*=\s*(?:"([^"]*)"|'([^']*)')""", node.attributes, re.I)
-        page.write(html.unescape((alt.group(1) or alt.group(2) or "") if alt else ""))
+        page.write(parse_attributes(node.attributes).get("alt", ""))
     elif tag in ("td", "th") and tables:
         tables[-1][1].append([]) if not tables[-1][1] else None
         tables[-1][2].append(page)

@@ -35,6 +35,13 @@ def test_an_open_head_ends_before_the_text(page, text):
     assert html_text.render(html_text.build_tree(page)) == text
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('title="find hidden places"', True), ('class="menu hidden md:block"', True), ("data-hidden=1 title='display: none'", True), ('style="color: red"', True),
+    ("hidden", False), ('class=a HIDDEN=""', False), ('style="color: red; display : none"', False), ("style=visibility:hidden", False), ("type=hidden", False)])
+def test_only_attributes_that_hide_an_element_do(attributes, shown):
+    assert html_text.render(html_text.build_tree(f"<div {attributes}>x</div>")) == "x" * shown
+
+
 @pytest.mark.parametrize("page", ["", "<", "<div>" * 50_000 + "x", "</p></table><td>", "<!-- open", "<a href='", "&#xffffffff;&nope;", "<li>" * 3000])
 def test_broken_pages_render(page):
     html_text.render(html_text.build_tree(page))
