@@ -6,6 +6,9 @@ against the real values of the corpus; what collides is drawn again.  Numbers ke
 valid card numbers stay valid, names keep their title's gender, their script and their case, and a
 surname alone gets the same surrogate as within a full name.
 
+A title shows that a name follows.  The names found so are then replaced wherever else they stand in the
+same document, with or without a title.
+
 Everything runs as DataFrame expressions.  Only distinct values take part in the checks, and equal texts
 collapse before surrogates are brought back to them.
 """
@@ -25,7 +28,9 @@ ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\
 CARD = r"(?<![\p{N}-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{N}-])"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])"
 PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{N}-])"
-NAME = rf"(?<!\p{{L}}){TITLES}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+){{0,2}}"
+#: A capitalised word, without the ending of a genitive.
+WORD = r"\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))+"
+NAME = rf"(?<!\p{{L}}){TITLES}{WORD}(?: {WORD}){{0,2}}"
 #: All kinds in one pattern; the first that fits wins.
 PERSONAL = "|".join((EMAIL, ADDRESS, CARD, SOCIAL, PHONE, NAME))
 
@@ -116,10 +121,29 @@ def _formatted(kind: Column, raw: Column, surrogate: Column) -> Column:
     return F.when(kind.isin("card", "phone", "social"), digits).when(kind.isin("email", "address"), surrogate).otherwise(cased)
 
 
+def _known(names: Column, word: Column) -> Column:
+    """The surrogate of a word that is one of a document's ``names``, or null."""
+    return F.get(F.filter(names, lambda name: name["value"] == F.lower(word)), F.lit(0))["surrogate"]
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """``text`` with the words that are among ``names`` replaced."""
+    pattern = rf"(?<!\p{{L}}){WORD}"
+    words = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
+    swapped = F.transform(words, lambda word: F.coalesce(_formatted(F.lit("name"), word, _known(names, word)), word))
+    return F.array_join(F.flatten(F.zip_with(F.split(text, pattern, -1), F.concat(swapped, F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
+
+
+def _count_names(text: Column, names: Column) -> Column:
+    words = F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})({WORD})"), F.lit(1))
+    return F.size(F.filter(words, lambda word: _known(names, word).isNotNull()))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced, and the new column ``n_replaced``.
 
     All rows and other columns stay; a null text stays null and has nothing to replace.
+    Each word of a name that is repeated without its title counts as one.
     """
     text = F.col(text_col)
     found = personal_data(text)
@@ -128,19 +152,27 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     seen = write_and_read(seen.select("*", F.posexplode(parts(F.col("found"))).alias("place", "part")).select("__k1", "__k2", "found", "place", "part.*"), "personal-data")
     surrogates = assign_surrogates(seen.select("kind", "value").distinct(), key)
 
-    word = F.struct("place", _formatted(F.col("kind"), F.col("raw"), F.col("surrogate")).alias("word"))
+    word = F.struct("place", _formatted(F.col("kind"), F.col("raw"), F.col("surrogate")).alias("word"), "value", "kind", "surrogate")
     values = seen.select("found", "place", "kind", "value", "raw").distinct().join(surrogates, ["kind", "value"])
     title = F.regexp_extract("found", f"^{TITLES}", 0)
     values = values.groupBy("found").agg(F.array_sort(F.collect_list(word)).alias("words")).select(
-        "found", F.concat(title, F.array_join("words.word", " ")).alias("surrogate"))
+        "found", F.concat(title, F.array_join("words.word", " ")).alias("surrogate"),
+        F.transform(F.filter("words", lambda w: w["kind"].startswith("given") | (w["kind"] == "surname")), lambda w: F.struct(
+            w["value"].alias("value"), w["kind"].alias("kind"), w["surrogate"].alias("surrogate"))).alias("names"))
     by_text = seen.select("__k1", "__k2", "found").distinct().join(values, "found").groupBy("__k1", "__k2").agg(
-        F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias("__map"))
+        F.map_from_entries(F.collect_list(F.struct("found", "surrogate"))).alias("__map"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("__names"))
 
     # texts without personal data, nearly all, need no join
     clean = F.coalesce(F.size(found) == 0, F.lit(True))
     plain = docs.where(clean).withColumn("__n", F.lit(0)).select(*docs.columns, F.col("__n").alias("n_replaced"))
     marked = docs.where(~clean).select("*", *text_keys).join(by_text, ["__k1", "__k2"])
-    between = F.split(text, f"(?:{PERSONAL})", -1)
+    marked = marked.withColumn("__between", F.split(text, f"(?:{PERSONAL})", -1))
+    between, names = F.col("__between"), F.col("__names")
+    named = F.size(names) > 0
+    cleaned = F.when(named, F.transform(between, lambda part: _without_names(part, names))).otherwise(between)
+    repeats = F.when(named, F.aggregate(between, F.lit(0), lambda n, part: n + _count_names(part, names))).otherwise(0)
     swapped = F.concat(F.transform(found, lambda f: F.col("__map")[f]), F.array(F.lit("")))
-    whole = F.array_join(F.flatten(F.zip_with(between, swapped, lambda a, b: F.array(a, b))), "")
-    return plain.unionByName(marked.select(*[whole.alias(c) if c == text_col else marked[c] for c in docs.columns], F.size(found).alias("n_replaced")))
+    whole = F.array_join(F.flatten(F.zip_with(cleaned, swapped, lambda a, b: F.array(a, b))), "")
+    return plain.unionByName(marked.select(
+        *[whole.alias(c) if c == text_col else marked[c] for c in docs.columns], (F.size(found) + repeats).alias("n_replaced")))

@@ -246,6 +246,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all("а" <= c <= "я" for c in out[3].text.split()[1].lower())
 
 
+def test_untitled_repeats_of_a_name_get_its_surrogate(spark):
+    # all persons are invented
+    texts = ["Smith, or John Smith, wrote. Mr John Smith's car: SMITH said Smithson met O'Neil and Ms. O'Neil's son. John's pen", "John Smith wrote to a@mail.test"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
+    out = {r.k: r for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    words = out[0].text.replace(",", "").split()
+    surname, given, other = words[0], words[2], words[13]
+    assert len({surname, given, other, "Smith", "John", "O'Neil"}) == 6
+    assert out[0].text == texts[0].replace("Smithson", "#").replace("John", given).replace("Smith", surname).replace("SMITH", surname.upper()).replace("O'Neil", other).replace("#", "Smithson")
+    assert out[0].n_replaced == 8 and out[1].text.startswith("John Smith wrote to user")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     values = spark.range(900).select(F.lit("given female").alias("kind"), F.concat(F.lit("n"), F.col("id").cast("string")).alias("value"))
     assert surrogates.assign_surrogates(values, "k").select("surrogate").distinct().count() == 900
