@@ -2,7 +2,8 @@
 
 Every host has a tree of path templates.  Level by level, segment values that few of a node's paths
 take become a wildcard (``*``); of the rest, branches whose labelled pages are no more and no less
-often blocked than their siblings' merge into one (``~``).  Pages that a rule decides are the labels.
+often blocked than their siblings' merge into one (``~``).  This goes on to the end of the paths; where a
+node has too few of them to split, one wildcard stands for the rest.  Pages that a rule decides are the labels.
 A node's share of blocked pages is smoothed towards its parent's, the host's towards that of all hosts,
 so a template with few or no labels inherits its surroundings' judgement.
 """
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from battlelake.session import write_and_read
 
-DEPTH = 4  # deeper segments count as one
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,7 +42,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def path_templates(paths: DataFrame, min_share: float = 0.05, min_paths: int = 5, smoothing: float = 2.0, depth: int = DEPTH) -> DataFrame:
+def path_templates(paths: DataFrame, min_share: float = 0.05, min_paths: int = 5, smoothing: float = 2.0) -> DataFrame:
     """(host, path, template, blocked_share) from distinct paths with counts of ``allowed`` and ``blocked`` pages."""
     total = paths.agg(F.sum("blocked"), F.sum(F.col("allowed") + F.col("blocked"))).first()
     prior = (total[0] or 0) / total[1] if total[1] else 0.0
@@ -53,13 +53,12 @@ def path_templates(paths: DataFrame, min_share: float = 0.05, min_paths: int = 5
 
     hosts = paths.groupBy("host").agg(blocked.alias("node_blocked"), labelled.alias("node_labelled"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    segments = F.when(F.size(segments) > depth, F.concat(F.slice(segments, 1, depth - 1), F.array(
-        F.array_join(F.slice(segments, depth, F.greatest(F.size(segments), F.lit(1))), "/")))).otherwise(segments)
     rows = paths.join(hosts, "host").select("host", "path", "allowed", "blocked", segments.alias("segments"),
                                             F.lit("").alias("template"), smoothed(F.lit(prior)).alias("share"))
     rows = write_and_read(rows, "url-templates")
-    for level in range(depth):
-        deeper = rows.where(F.size("segments") > level).withColumn("segment", F.col("segments")[level])
+    level, done = 0, rows.where(F.size("segments") == 0)
+    while not (deeper := rows.where(F.size("segments") > level)).isEmpty():
+        deeper = deeper.withColumn("segment", F.col("segments")[level])
         node = ["host", "template"]
         values = deeper.groupBy(*node, "segment").agg(F.count(F.lit(1)).alias("paths"), blocked, labelled)
         nodes = values.groupBy(*node).agg(F.sum("paths").alias("all_paths"), F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
@@ -69,11 +68,13 @@ def path_templates(paths: DataFrame, min_share: float = 0.05, min_paths: int = 5
         branch = F.when(variable, "*").when(F.coalesce(apart, F.lit(False)), F.col("segment")).otherwise("~")
         values = values.join(nodes, node).withColumn("branch", branch)
         branches = values.groupBy(*node, "branch").agg(F.sum("blocked").alias("node_blocked"), F.sum("labelled").alias("node_labelled"))
-        values = values.select(*node, "segment", "branch").join(branches, [*node, "branch"])
+        values = values.select(*node, "segment", "branch", (F.col("all_paths") >= min_paths).alias("splits")).join(branches, [*node, "branch"])
+        left = F.when(F.col("splits"), F.col("segments")).otherwise(F.slice("segments", 1, level + 1)).alias("segments")
         moved = deeper.join(values, [*node, "segment"]).select(
-            "host", "path", "allowed", "blocked", "segments", F.concat("template", F.lit("/"), "branch").alias("template"), smoothed(F.col("share")).alias("share"))
-        rows = write_and_read(rows.where(F.size("segments") <= level).unionByName(moved), "url-templates")
-    return rows.select("host", "path", "template", F.col("share").alias("blocked_share"))
+            "host", "path", "allowed", "blocked", left, F.concat("template", F.lit("/"), "branch").alias("template"), smoothed(F.col("share")).alias("share"))
+        rows, level = write_and_read(moved, "url-templates"), level + 1
+        done = done.unionByName(rows.where(F.size("segments") == level))
+    return done.select("host", "path", "template", F.col("share").alias("blocked_share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", threshold: float = 0.5) -> DataFrame:

@@ -322,6 +322,15 @@ def test_urls(spark):
     assert unruled == {"good": "allow", "bad": "block"}
 
 
+def test_urls_are_told_apart_at_any_depth(spark):
+    start = "shop.net/2024/05/12/a/b"
+    urls = [f"http://{start}/{part}/{k}" for k in range(40) for part in ("news", "ads")] + ["http://shop.net/" + "x/" * 500]
+    rules = [("block", f"{start}/ads/1"), ("block", f"{start}/ads/2"), ("allow", f"{start}/news/1"), ("allow", f"{start}/news/2")]
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).collect()
+    assert len(got) == len(urls)
+    assert {(r.path.split("/")[6], r.verdict) for r in got if r.rule is None and r.page_id < 80} == {("news", "allow"), ("ads", "block")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for out in (fuzzy_lines.dedup_lines(docs), repeats.remove_repeats(docs), surrogates.replace_personal_data(docs, "k"), simhash.keep_one(docs),
