@@ -12,7 +12,7 @@ need no comparison with each other; only lines that don't are then compared with
 So the work on a large group of near copies grows with its size, not with its square.
 
 Everything runs as DataFrame expressions.  Equal lines collapse before the joins, so a line that a third
-of all documents share costs one row, and texts only move once links are to be verified and at the end.
+of all documents share costs one row.  Texts move twice: to read the distinct lines' words, and at the end.
 """
 
 from __future__ import annotations
