@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from battlelake.llm import bpe, decontaminate, fuzzy_lines, html_text, repeats, simhash, surrogates, toxicity, url_rules, vector_dedup
+from battlelake.llm import bpe, decontaminate, fuzzy_lines, html_text, phrases, repeats, resampling, simhash, surrogates, toxicity, url_rules, vector_dedup
 from battlelake.llm.batches import for_long_texts
 from battlelake.sources.tables import table_path
 
@@ -71,3 +71,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed."""
     return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def documents_like_the_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts, with everyone's weight and score."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrases.mine_phrases(_table(spark, root, "documents"))
