@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from battlelake.llm import bpe, decontaminate, fuzzy_lines, html_text, phrases, repeats, resampling, simhash, surrogates, toxicity, url_rules, vector_dedup
+from battlelake.llm import (
+    bpe,
+    byte_repeats,
+    decontaminate,
+    fuzzy_lines,
+    html_text,
+    phrases,
+    repeats,
+    resampling,
+    simhash,
+    surrogates,
+    toxicity,
+    url_rules,
+    vector_dedup,
+)
 from battlelake.llm.batches import for_long_texts
 from battlelake.sources.tables import table_path
 
@@ -81,3 +95,9 @@ def documents_like_the_benchmark(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The strongest phrases of every language."""
     return phrases.mine_phrases(_table(spark, root, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Byte counts and a digest of what each document keeps once stretches that earlier documents have are gone."""
+    kept = byte_repeats.remove_repeated_bytes(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
