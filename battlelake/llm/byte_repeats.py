@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 GROUP_BYTES = 8_000_000
 #: Bytes in the strings whose hashes make anchors.
-ANCHOR = 16
+ANCHOR = 12
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_SNIPPETS = "part bigint, doc_ids binary, doc_keys binary, doc binary, start binary, size binary, anchor binary, text binary, settled binary"
-_SNIPPETS_SCHEMA = pa.schema([("part", pa.int64())] + [(c, pa.binary()) for c in "doc_ids doc_keys doc start size anchor text settled".split()])
+_SNIPPETS = "part bigint, doc_ids binary, doc_keys binary, places binary, anchor binary, text binary, settled binary"
+_SNIPPETS_SCHEMA = pa.schema([("part", pa.int64())] + [(c, pa.binary()) for c in "doc_ids doc_keys places anchor text settled".split()])
+_CODEC = pa.Codec("zstd", compression_level=6)
 _RANGES = "doc_id bigint, doc_key int, start int, stop int"
 _RANGES_SCHEMA = pa.schema([("doc_id", pa.int64()), ("doc_key", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())])
 _KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
@@ -98,6 +99,17 @@ def repeated_intervals(text: np.ndarray, starts: np.ndarray, low: np.ndarray, hi
     return np.empty(0, np.int32), np.empty(0, np.int64)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Rows of slowly changing integers, as the compressed bytes of their differences, all lowest bytes first."""
+    steps = np.diff(numbers.astype("<i4"), axis=1, prepend=np.int32(0)).astype("<i4")
+    return _CODEC.compress(np.moveaxis(steps.view(np.uint8).reshape(*steps.shape, 4), 2, 0).tobytes(), asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    steps = np.frombuffer(_CODEC.decompress(packed, decompressed_size=12 * count, asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(np.moveaxis(steps.reshape(4, 3, count), 0, 2)).view("<i4")[..., 0], axis=1, dtype="<i4")
+
+
 def _snippets(ids: np.ndarray, keys: np.ndarray, pieces: list[tuple[int, int, bytes]], size: int, parts: int) -> Iterator[dict]:
     """The snippets of some pieces of text (document, offset in it, bytes), as one row per group."""
     pieces.sort(key=lambda piece: (ids[piece[0]], piece[:2]))
@@ -128,32 +140,33 @@ def _snippets(ids: np.ndarray, keys: np.ndarray, pieces: list[tuple[int, int, by
     sent = np.nonzero(~settled)[0]
     sent = sent[np.argsort(part[sent], kind="stable")]
     edges = np.append(np.nonzero(_edges(part[sent]))[0], len(sent))
-    codec = pa.Codec("zstd", compression_level=3)
     for low, high in zip(edges[:-1], edges[1:]):
         own = sent[low:high]
         used, local = np.unique(doc[own], return_inverse=True)
         text = b"".join([joined[a:b] for a, b in zip(at[own].tolist(), (at + count + size - 1)[own].tolist())])
-        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "doc": local.astype("<i4").tobytes(),
-               "start": start[own].astype("<i4").tobytes(), "size": (count[own] + size - 1).astype("<i4").tobytes(),
-               "anchor": (anchor[own] >> np.uint64(32)).astype("<u4").tobytes(), "text": codec.compress(text, asbytes=True)}
+        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "text": _CODEC.compress(text, asbytes=True),
+               "places": _pack(np.stack([local, start[own], count[own] + size - 1])),
+               "anchor": (anchor[own] >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()}
 
 
 def _settle(rows: list[dict], size: int) -> tuple[np.ndarray, ...]:
     """(doc_id, doc_key, start, stop) of the windows in one group that a smaller document has too."""
     found, taken, snippets = [], [], []
-    codec = pa.Codec("zstd")
     for row in rows:
         ids, keys = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["doc_keys"], "<i4")
         if row["settled"] is not None:
             known = np.frombuffer(row["settled"], "<i4").reshape(-1, 3)
             found.append((ids[known[:, 0]], keys[known[:, 0]], known[:, 1], known[:, 2]))
             continue
-        doc, start, length, anchor = (np.frombuffer(row[c], t) for c, t in (("doc", "<i4"), ("start", "<i4"), ("size", "<i4"), ("anchor", "<u4")))
+        anchor = np.zeros((len(row["anchor"]) // 3, 4), np.uint8)
+        anchor[:, :3] = np.frombuffer(row["anchor"], np.uint8).reshape(-1, 3)
+        anchor = anchor.view("<u4")[:, 0]  # those that agree in these bits only are held against each other in vain
+        doc, start, length = _unpack(row["places"], len(anchor))
         taken.append((ids[doc], keys[doc], start, length, anchor))
         snippets.append((row["text"], int(length.sum())))
     if taken:
         ids, keys, start, length, anchor = (np.concatenate(column) for column in zip(*taken))
-        joined = b"".join(codec.decompress(text, decompressed_size=total, asbytes=True) for text, total in snippets)
+        joined = b"".join(_CODEC.decompress(text, decompressed_size=total, asbytes=True) for text, total in snippets)
         begin = np.cumsum(length, dtype=np.int64) - length
         order = np.argsort(anchor, kind="stable")
         firsts = np.nonzero(_edges(anchor[order]))[0]
