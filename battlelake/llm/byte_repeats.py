@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8_000_000
 GROUP_BYTES = 8_000_000
 #: Bytes in the strings whose hashes make anchors.
-ANCHOR = 12
+ANCHOR = 16
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _SNIPPETS = "part bigint, doc_ids binary, doc_keys binary, places binary, anchor binary, text binary, settled binary"
 _SNIPPETS_SCHEMA = pa.schema([("part", pa.int64())] + [(c, pa.binary()) for c in "doc_ids doc_keys places anchor text settled".split()])
@@ -255,8 +255,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"doc_id": batch.column(0).to_pylist(), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-            for text, starts, stops in zip(*batch.columns[1:]):
-                text, spans, removed = text.as_py(), 0, 0
+            for size_before, text, starts, stops in zip(*batch.columns[1:]):
+                text, spans, removed = _CODEC.decompress(text, decompressed_size=size_before.as_py(), asbytes=True), 0, 0
                 if starts.is_valid:
                     gone = np.zeros(len(text) + 1, dtype=np.int32)
                     np.add.at(gone, starts.values.to_numpy(), 1)
@@ -270,4 +270,11 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 rows["kept"].append(kept if removed else text)
             yield pa.RecordBatch.from_pydict(rows, schema=_KEPT_SCHEMA)
 
-    return docs.join(ranges, ["doc_id", "doc_key"], "left").select("doc_id", "text", "starts", "stops").mapInArrow(cut, _KEPT)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text.as_py() for text in batch.column(2)]
+            packed = [pa.array([len(text) for text in texts], pa.int64()), pa.array([_CODEC.compress(text, asbytes=True) for text in texts], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *packed], names=["doc_id", "doc_key", "n_bytes", "text"])
+
+    texts = docs.select("doc_id", "doc_key", "text").mapInArrow(pack, "doc_id bigint, doc_key int, n_bytes bigint, text binary")
+    return texts.join(ranges, ["doc_id", "doc_key"], "left").select("doc_id", "n_bytes", "text", "starts", "stops").mapInArrow(cut, _KEPT)
