@@ -99,14 +99,22 @@ def repeated_intervals(text: np.ndarray, starts: np.ndarray, low: np.ndarray, hi
     return np.empty(0, np.int32), np.empty(0, np.int64)
 
 
+def _squeeze(data: bytes) -> bytes:
+    return _CODEC.compress(data, asbytes=True)
+
+
+def _restore(data: pa.Scalar | bytes, size: int) -> bytes:
+    return _CODEC.decompress(data if isinstance(data, bytes) else data.as_buffer(), decompressed_size=size, asbytes=True)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Rows of slowly changing integers, as the compressed bytes of their differences, all lowest bytes first."""
     steps = np.diff(numbers.astype("<i4"), axis=1, prepend=np.int32(0)).astype("<i4")
-    return _CODEC.compress(np.moveaxis(steps.view(np.uint8).reshape(*steps.shape, 4), 2, 0).tobytes(), asbytes=True)
+    return _squeeze(np.moveaxis(steps.view(np.uint8).reshape(*steps.shape, 4), 2, 0).tobytes())
 
 
 def _unpack(packed: bytes, count: int) -> np.ndarray:
-    steps = np.frombuffer(_CODEC.decompress(packed, decompressed_size=12 * count, asbytes=True), np.uint8)
+    steps = np.frombuffer(_restore(packed, 12 * count), np.uint8)
     return np.cumsum(np.ascontiguousarray(np.moveaxis(steps.reshape(4, 3, count), 0, 2)).view("<i4")[..., 0], axis=1, dtype="<i4")
 
 
@@ -144,7 +152,7 @@ def _snippets(ids: np.ndarray, keys: np.ndarray, pieces: list[tuple[int, int, by
         own = sent[low:high]
         used, local = np.unique(doc[own], return_inverse=True)
         text = b"".join([joined[a:b] for a, b in zip(at[own].tolist(), (at + count + size - 1)[own].tolist())])
-        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "text": _CODEC.compress(text, asbytes=True),
+        yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "text": _squeeze(text),
                "places": _pack(np.stack([local, start[own], count[own] + size - 1])),
                "anchor": (anchor[own] >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()}
 
@@ -166,7 +174,7 @@ def _settle(rows: list[dict], size: int) -> tuple[np.ndarray, ...]:
         snippets.append((row["text"], int(length.sum())))
     if taken:
         ids, keys, start, length, anchor = (np.concatenate(column) for column in zip(*taken))
-        joined = b"".join(_CODEC.decompress(text, decompressed_size=total, asbytes=True) for text, total in snippets)
+        joined = b"".join(_restore(text, total) for text, total in snippets)
         begin = np.cumsum(length, dtype=np.int64) - length
         order = np.argsort(anchor, kind="stable")
         firsts = np.nonzero(_edges(anchor[order]))[0]
@@ -256,7 +264,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             rows = {"doc_id": batch.column(0).to_pylist(), "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
             for size_before, text, starts, stops in zip(*batch.columns[1:]):
-                text, spans, removed = _CODEC.decompress(text, decompressed_size=size_before.as_py(), asbytes=True), 0, 0
+                text, spans, removed = _restore(text, size_before.as_py()), 0, 0
                 if starts.is_valid:
                     gone = np.zeros(len(text) + 1, dtype=np.int32)
                     np.add.at(gone, starts.values.to_numpy(), 1)
@@ -273,7 +281,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text.as_py() for text in batch.column(2)]
-            packed = [pa.array([len(text) for text in texts], pa.int64()), pa.array([_CODEC.compress(text, asbytes=True) for text in texts], pa.binary())]
+            packed = [pa.array([len(text) for text in texts], pa.int64()), pa.array([_squeeze(text) for text in texts], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *packed], names=["doc_id", "doc_key", "n_bytes", "text"])
 
     texts = docs.select("doc_id", "doc_key", "text").mapInArrow(pack, "doc_id bigint, doc_key int, n_bytes bigint, text binary")
