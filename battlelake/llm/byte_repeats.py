@@ -154,7 +154,8 @@ def _snippets(ids: np.ndarray, keys: np.ndarray, pieces: list[tuple[int, int, by
         text = b"".join([joined[a:b] for a, b in zip(at[own].tolist(), (at + count + size - 1)[own].tolist())])
         yield {"part": int(part[own[0]]), "doc_ids": ids[used].tobytes(), "doc_keys": keys[used].tobytes(), "text": _squeeze(text),
                "places": _pack(np.stack([local, start[own], count[own] + size - 1])),
-               "anchor": (anchor[own] >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()}
+               # a smallest hash has high bits near zero, so middle ones tell anchors apart
+               "anchor": (anchor[own] >> np.uint64(20)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()}
 
 
 def _settle(rows: list[dict], size: int) -> tuple[np.ndarray, ...]:
