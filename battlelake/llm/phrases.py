@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from battlelake.session import write_and_read
 
-WORDS_PER_BLOCK = 3_000_000
+WORDS_PER_BLOCK = 1_000_000
 _PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]")
 #: ``places`` holds the number of the phrase that starts at each position, -1 where none does.
 _WORDS = "block bigint, places binary, phrases array<struct<lang: string, word: string, n: bigint>>"
