@@ -6,10 +6,10 @@ run of windows travels as one snippet of text to the group of its anchor.  Equal
 and no task holds more than a group, whose number follows from the size of the corpus.
 
 In a group, the snippets of all blocks of documents are merged.  The interleave of their suffixes starts in any
-order.  Each round steps all suffixes one byte to the left and sorts them, stably, by that byte, which is the
-column of the merged transform at this depth.  After ``k`` rounds suffixes are in the order of their first ``k``
+order.  Each round steps all suffixes two bytes to the left and sorts them, stably, by these bytes, which are the
+column of the merged transform at this depth.  After ``k`` rounds suffixes are in the order of their first ``2k``
 bytes, without ever comparing two of them, and an interval of equal ones ends where a round first told
-neighbours apart.  Intervals that only one document has leave early.  Those that remain after ``size`` rounds
+neighbours apart.  Intervals that only one document has leave early.  Those that remain at the depth of a window
 are the repeated windows; in each, the smallest document keeps its bytes.
 
 Equal snippets collapse within each block of documents before they travel, so a passage that a third of all
@@ -73,17 +73,21 @@ def repeated_intervals(text: np.ndarray, starts: np.ndarray, low: np.ndarray, hi
     """
     lengths = np.diff(np.append(starts, len(text)))
     snippet = np.repeat(np.arange(len(starts), dtype=np.int32), lengths)
-    opens = np.zeros(len(text), dtype=bool)
-    opens[starts] = True
+    # how far each position can step to the left within its snippet, two bytes at most
+    room = np.full(len(text), 2, dtype=np.int8)
+    room[starts + 1], room[starts] = 1, 0  # a snippet has a window, so this is its own second byte
+    double = (text[:-1].astype(np.uint16) << np.uint16(8)) | text[1:]
     rows, interval = np.arange(len(text), dtype=np.int32), np.zeros(len(text), dtype=np.int32)
-    for depth in range(1, size + 1):
-        further = ~opens[rows]
-        rows, interval = rows[further] - 1, interval[further]
-        symbol = text[rows]
+    for depth in range(2 - size % 2, size + 1, 2):
+        step = min(depth, 2)
+        further = room[rows] >= step
+        rows, interval = rows[further] - step, interval[further]
+        symbol = (double if step == 2 else text)[rows]
         order = np.argsort(symbol, kind="stable")
         rows, interval, symbol = rows[order], interval[order], symbol[order]
-        new = _edges(symbol, interval)
-        if depth % 6 == 2 or depth == size:
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        if depth % 6 in (3, 4) or depth == size:
             firsts = np.nonzero(new)[0]
             if not len(firsts):
                 break
