@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from battlelake.llm.batches import rows_per_batch
 from battlelake.session import write_and_read
 
 WORDS_PER_BLOCK = 3_000_000
@@ -120,7 +121,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, absorbed_p
     shorter = rows.where("holder = name").select("name", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "total", none.alias("lefts"), none.alias("rights"))
     levels, absorbed = [], []
     for size in range(2, longest + 1):
-        blocks = write_and_read(_known(blocks, rows).mapInArrow(_longer_places, _PAIRS), "phrase-places")
+        with rows_per_batch(docs.sparkSession, 1):  # a block is megabytes long
+            blocks = write_and_read(_known(blocks, rows).mapInArrow(_longer_places, _PAIRS), "phrase-places")
         rows = write_and_read(frequent(blocks, ["head", "tail"], least), "phrases")
         heads = shorter.select(F.col("name").alias("head"), "lang", "phrase", F.array_append("lefts", own).alias("lefts"))
         tails = shorter.select(F.col("name").alias("tail"), "last", F.array_prepend("rights", own).alias("rights"))
