@@ -1,28 +1,24 @@
 """Streaming queries over battle records and raw lines landing as files.
 
 Event time is the battle time; arrival time is the file time.  Watermarks
-bound every piece of state: duplicate detection forgets a battle once no copy
-can still arrive, hourly windows close once their hour is complete.
+bound every piece of state: hourly windows close once their hour is complete.
+Queries that must know a battle again at any time are in
+:mod:`battlelake.streaming.distinct`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from battlelake.functions.battle import battle_key, compact_time, deck_ids, is_compact_time, non_empty
-from battlelake.plans.battles import player_battles
 from battlelake.plans.raw_lines import good_lines, line_verdicts
 from battlelake.plans.daily import stage_lines
 from battlelake.plans.staging import battle_card_table
 from battlelake.streaming.sinks import start_append, start_changelog
 
-# How long after a battle its copies count; later ones go to a table of their own (see late_battles).
+# Records landing more than this after their battle go to a table of their own (see late_battles).
 COPY_HORIZON = "7 days"
 # How far out of order files may land without losing rows.
 LANDING_DISORDER = "7 days"
@@ -85,60 +81,10 @@ def _too_late(horizon: str) -> Column:
 
 
 def late_battles(stream: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Records that landed more than ``horizon`` after their battle, which :func:`player_activity` leaves out."""
+    """Records that landed more than ``horizon`` after their battle, to find log files that are fetched too seldom."""
     return _keyed(stream).where(_too_late(horizon))
 
 
-def player_activity(stream: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """Running per-player totals over distinct battles; later copies add nothing.
-
-    Copies of a battle count if they land within ``horizon`` of it, so each is known for that long after
-    the first has landed.  Later records might repeat a forgotten battle: :func:`late_battles` has them.
-    """
-    timely = _keyed(stream).where(~_too_late(horizon))
-    unique = timely.withWatermark("file_time", horizon).dropDuplicatesWithinWatermark(["battle_key"])
-    rows = player_battles(unique.withColumn("day", F.lit(None).cast("date")))
-    return rows.groupBy(F.col("player.tag").alias("tag")).agg(
-        F.count(F.lit(1)).alias("n_battles"),
-        F.sum(F.when(F.col("result") == "win", 1).otherwise(0)).cast("long").alias("n_wins"),
-        F.sum(F.when(F.col("result") == "loss", 1).otherwise(0)).cast("long").alias("n_losses"),
-        F.coalesce(F.sum("player.trophyChange"), F.lit(0)).cast("long").alias("trophy_change"),
-        F.max("battle_time").alias("last_battle_time"))
-
-
-FIRST_COPY_SCHEMA = T.StructType([
-    T.StructField("battle_key", T.StringType()), T.StructField("source_file", T.StringType()),
-    T.StructField("file_time", T.TimestampType()), T.StructField("battleTime", T.StringType()),
-    T.StructField("owner_tag", T.StringType()),
-])
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-HORIZON_MS = 7 * 24 * 3600 * 1000
-
-
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a battle's first arriving copy once; forget the key after the copy horizon."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values(["file_time", "source_file"], kind="mergesort").head(1)
-    state.update((True,))
-    state.setTimeoutTimestamp(int(first["file_time"].iloc[0].timestamp() * 1000) + HORIZON_MS)
-    yield first[["battle_key", "source_file", "file_time", "battleTime", "owner_tag"]]
-
-
-def first_copies(stream: DataFrame, disorder: str = LANDING_DISORDER) -> DataFrame:
-    """Each battle once, as its first arriving copy (earliest file time, then smallest file URI)."""
-    keyed = (stream.where(F.col("battleTime").isNotNull() & non_empty(F.col("team")) & non_empty(F.col("opponent")))
-             .withColumn("battle_key", battle_key())
-             .select("battle_key", "source_file", "file_time", "battleTime", F.get(F.col("team"), 0)["tag"].alias("owner_tag")))
-    return (keyed.withWatermark("file_time", disorder).groupBy("battle_key")
-            .applyInPandasWithState(_first_copy, FIRST_COPY_SCHEMA, SEEN_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
 def quarantined_lines(stream: DataFrame, disorder: str = LANDING_DISORDER) -> DataFrame:
     """Bad raw lines with their reason, each (file, line) reported once."""
     bad = line_verdicts(stream).where(F.col("reason").isNotNull())
@@ -161,18 +107,10 @@ def start_late_battle_monitor(stream: DataFrame, sink: str, checkpoint: str):
     return start_changelog(late_battle_monitor(stream), sink, checkpoint)
 
 
-def start_player_activity(stream: DataFrame, sink: str, checkpoint: str):
-    return start_changelog(player_activity(stream), sink, checkpoint)
-
-
 def start_late_battles(stream: DataFrame, sink: str, checkpoint: str):
     return start_append(late_battles(stream), sink, checkpoint)
 
 
-def start_first_copies(stream: DataFrame, sink: str, checkpoint: str):
-    return start_append(first_copies(stream), sink, checkpoint)
-
-
 def start_quarantine(stream: DataFrame, sink: str, checkpoint: str):
     return start_append(quarantined_lines(stream), sink, checkpoint)
 
