@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from battlelake.llm.batches import rows_per_batch
 from battlelake.session import write_and_read
 
-WORDS_PER_BLOCK = 3_000_000
+WORDS_PER_BLOCK = 1_500_000
 _PIECE = re.compile(rb"[.,;:!?\x0A-\x0D]")
 #: ``places`` holds the number of the phrase that starts at each position, -1 where none does.
 _WORDS = "block bigint, places binary, phrases array<struct<lang: string, word: string, n: bigint>>"
@@ -69,11 +69,13 @@ def _longer_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for block, places, numbers, names in zip(*batch.columns):
             places, numbers, names = np.frombuffer(places.as_buffer(), "<i4"), numbers.values.to_numpy(), names.values.to_numpy()
-            known = np.full(max(places.max(initial=-1), numbers.max(initial=-1)) + 2, -1, dtype=np.int64)  # its last entry serves -1
-            known[numbers] = np.arange(len(numbers))
+            known = np.full(max(places.max(initial=-1), numbers.max(initial=-1)) + 2, -1, dtype="<i4")  # its last entry serves -1
+            known[numbers] = np.arange(len(numbers), dtype="<i4")
             known = known[places]
             starts = np.nonzero((known[:-1] >= 0) & (known[1:] >= 0))[0]
-            pairs, found, counts = np.unique(known[starts] * len(names) + known[starts + 1], return_inverse=True, return_counts=True)
+            pairs = known[starts] * np.int64(len(names))
+            pairs += known[starts + 1]
+            pairs, found, counts = np.unique(pairs, return_inverse=True, return_counts=True)
             longer = np.full(len(places), -1, dtype="<i4")
             longer[starts] = found
             phrases = pa.StructArray.from_arrays([pa.array(names[pairs // len(names)]), pa.array(names[pairs % len(names)]), pa.array(counts)], ["head", "tail", "n"])
