@@ -23,11 +23,22 @@ from battlelake.session import write_and_read
 _MALE = r"Mr|Herr|Monsieur|Señor|Sr|Don|Господин|г-н"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа|г-жа"
 TITLES = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\.? "
-EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+#: An address's name has at most 64 characters, which also bounds the search in long texts without spaces.
+EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})"
-CARD = r"(?<![\p{N}-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{N}-])"
+#: Payment cards begin with 22 to 27 or 3 to 6; their check digit is tested apart.
+CARD = r"(?<![\p{N}-])(?:2[2-7]|[3-6]\d)\d\d(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{N}-])"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])"
-PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\p{N}-])"
+#: What makes digits a telephone number: a country code, an area code in brackets, a usual national grouping, or a word before them.
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"\+\d{1,3}[ .-]?\d{2,4}[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"\+\d{1,3}[ .-]?\d(?:[ .-]?\d\d){4}",
+    r"\d{3}[.-]\d{3}[.-]\d{4}",
+    r"0\d(?:[ .-]\d\d){4}",
+    r"(?<=(?i:\b(?:tel|telephone|phone|call|mobile|fax)[.:]{0,2} ?))\d(?:[ .-]?\d){6,14}",
+)
+PHONE = rf"(?<![\p{{N}}+])(?:{'|'.join(_PHONES)})(?![\p{{N}}-])"
 #: A capitalised word, without the ending of a genitive.
 WORD = r"\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))+"
 NAME = rf"(?<!\p{{L}}){TITLES}{WORD}(?: {WORD}){{0,2}}"
@@ -43,8 +54,8 @@ _SYLLABLES = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
 _LATIN, _CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
 
 
-def personal_data(text: Column) -> Column:
-    """All matches in a text.  The full pattern is slow, so only texts with a digit, an @ or a title meet it."""
+def matches(text: Column) -> Column:
+    """All matches of :data:`PERSONAL` in a text.  The full pattern is slow, so only texts with a digit, an @ or a title meet it."""
     titles = [t for group in (_MALE, _FEMALE, "Dr|Prof") for t in group.split("|")]
     likely = text.rlike("[0-9@]")
     for title in titles:
@@ -52,6 +63,11 @@ def personal_data(text: Column) -> Column:
     return F.when(likely, F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
 
 
+def is_personal(found: Column) -> Column:
+    """Whether a match is what it looks like: a card number needs a valid check digit."""
+    return (kind(found) != "card") | F.call_function("luhn_check", F.regexp_replace(found, r"\D", ""))
+
+
 def kind(found: Column) -> Column:
     """The type of a matched value."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
@@ -146,14 +162,20 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     Each word of a name that is repeated without its title counts as one.
     """
     text = F.col(text_col)
-    found = personal_data(text)
+    matched = matches(text)
+    found = F.filter(matched, is_personal)
     text_keys = [F.xxhash64(text).alias("__k1"), F.xxhash64(F.lit(1), text).alias("__k2")]
     seen = docs.select(*text_keys, F.explode(F.array_distinct(found)).alias("found")).distinct()
     seen = write_and_read(seen.select("*", F.posexplode(parts(F.col("found"))).alias("place", "part")).select("__k1", "__k2", "found", "place", "part.*"), "personal-data")
-    surrogates = assign_surrogates(seen.select("kind", "value").distinct(), key)
+    values = seen.select("found", "place", "kind", "value", "raw").distinct()
+    # a given name behind a title without gender is that of a person who has one elsewhere
+    gendered = values.where(F.col("kind").isin("given male", "given female")).groupBy("value").agg(F.min("kind").alias("gendered"))
+    known = F.when(F.col("kind") == "given other", F.coalesce("gendered", "kind")).otherwise(F.col("kind"))
+    values = write_and_read(values.join(gendered, "value", "left").withColumn("kind", known).drop("gendered"), "personal-data")
+    surrogates = assign_surrogates(values.select("kind", "value").distinct(), key)
 
     word = F.struct("place", _formatted(F.col("kind"), F.col("raw"), F.col("surrogate")).alias("word"), "value", "kind", "surrogate")
-    values = seen.select("found", "place", "kind", "value", "raw").distinct().join(surrogates, ["kind", "value"])
+    values = values.join(surrogates, ["kind", "value"])
     title = F.regexp_extract("found", f"^{TITLES}", 0)
     values = values.groupBy("found").agg(F.array_sort(F.collect_list(word)).alias("words")).select(
         "found", F.concat(title, F.array_join("words.word", " ")).alias("surrogate"),
@@ -172,7 +194,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     named = F.size(names) > 0
     cleaned = F.when(named, F.transform(between, lambda part: _without_names(part, names))).otherwise(between)
     repeats = F.when(named, F.aggregate(between, F.lit(0), lambda n, part: n + _count_names(part, names))).otherwise(0)
-    swapped = F.concat(F.transform(found, lambda f: F.col("__map")[f]), F.array(F.lit("")))
+    swapped = F.concat(F.transform(matched, lambda match: F.coalesce(F.try_element_at("__map", match), match)), F.array(F.lit("")))
     whole = F.array_join(F.flatten(F.zip_with(cleaned, swapped, lambda a, b: F.array(a, b))), "")
     return plain.unionByName(marked.select(
         *[whole.alias(c) if c == text_col else marked[c] for c in docs.columns], (F.size(found) + repeats).alias("n_replaced")))
