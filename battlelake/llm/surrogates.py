@@ -36,9 +36,9 @@ _PHONES = (
     r"\+\d{1,3}[ .-]?\d(?:[ .-]?\d\d){4}",
     r"\d{3}[.-]\d{3}[.-]\d{4}",
     r"0\d(?:[ .-]\d\d){4}",
-    r"(?<=(?i:\b(?:tel|telephone|phone|call|mobile|fax)[.:]{0,2} ?))\d(?:[ .-]?\d){6,14}",
+    r"(?=\d)(?<=(?i:\b(?:tel|telephone|phone|call|mobile|fax)[.:]{0,2} ?))\d(?:[ .-]?\d){6,14}",
 )
-PHONE = rf"(?<![\p{{N}}+])(?:{'|'.join(_PHONES)})(?![\p{{N}}-])"
+PHONE = rf"(?=[+(\d])(?<![\p{{N}}+])(?:{'|'.join(_PHONES)})(?![\p{{N}}-])"
 #: A capitalised word, without the ending of a genitive.
 WORD = r"\p{Lu}(?:[\p{L}-]|['’](?=\p{L})(?!s(?!\p{L})))+"
 NAME = rf"(?<!\p{{L}}){TITLES}{WORD}(?: {WORD}){{0,2}}"
