@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
 }
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "battlelake", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
@@ -97,8 +99,19 @@ def write_and_read(df, purpose: str):
     """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder and reading it back.
 
     The read-back table has a plan of its own, so iterative jobs that reuse
-    each round's result several times keep a plan of constant size.
+    each round's result several times keep a plan of constant size.  The shuffle
+    files behind it are deleted once it is written, so a job of many steps needs
+    disk for one step's shuffles at a time.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("error").option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
