@@ -4,7 +4,9 @@ Spark's CSV defaults lose information: surrounding spaces are trimmed, empty
 strings read back as null, and quotes inside values are escaped with a
 backslash.  These options keep nulls (written as ``\\N``) apart from empty
 strings, keep spaces, double embedded quotes and let quoted values span lines.
-Array and struct columns must be flattened first.  A text that looks like the
+Array and struct columns must be flattened first.  Files are compressed, since a
+table's rows repeat much of their text, and they hold a bounded number of rows,
+since a file whose values may span lines is read by a single task.  A text that looks like the
 null token gets one more backslash in the file, which reading takes off again.
 """
 
@@ -26,6 +28,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "compression": "gzip",
+    "maxRecordsPerFile": "1000000",
 }
 
 READ_OPTIONS = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -141,3 +142,11 @@ def test_bucketed_dense_rank_equals_plain_dense_rank_with_a_hot_file(spark):
     bucketed = with_bucketed_dense_rank(df, "r", "raw_file_name", "battleTime", lambda t: F.substring(t, 1, 11))
     assert bucketed.columns == plain.columns
     assert sorted(map(tuple, bucketed.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_csv_files_are_compressed_and_bounded(spark, scratch):
+    df = spark.range(10, numPartitions=1).selectExpr("id", "repeat('https://cards.example/', 40) AS url")
+    write_csv(df, f"{scratch}/out", maxRecordsPerFile=4)
+    files = [name for name in os.listdir(f"{scratch}/out") if name.startswith("part-")]
+    assert len(files) == 3 and all(name.endswith(".csv.gz") for name in files)
+    assert read_csv(spark, f"{scratch}/out", df.schema).exceptAll(df).isEmpty()
