@@ -34,6 +34,11 @@ def _unseen(battles: DataFrame, table: str, batch_id: int) -> DataFrame:
     return battles.join(known, ["battle_key", "day"], "left_anti")
 
 
+def write_by_day(battles: DataFrame, path: str) -> None:
+    """Write ``battles`` by day.  A day's rows come together first: otherwise every task writes a file for every day."""
+    battles.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
 def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -50,7 +55,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 def start_first_copies(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Append each battle to ``sink`` when its first record arrives, then stop once caught up."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _unseen(first_copies(batch), sink, batch_id).write.mode("overwrite").partitionBy("day").parquet(f"{sink}/_batch={batch_id}")
+        write_by_day(_unseen(first_copies(batch), sink, batch_id), f"{sink}/_batch={batch_id}")
     return _start(stream, write, checkpoint)
 
 
@@ -65,7 +70,7 @@ def start_player_activity(stream: DataFrame, sink: str, checkpoint: str) -> Stre
         fields = ("tag", "crowns", "trophyChange")
         added = f"{sink}/battles/_batch={batch_id}"
         battles = distinct_battles(batch, ["team", "opponent"], (), fields)
-        _unseen(battles, f"{sink}/battles", batch_id).write.mode("overwrite").partitionBy("day").parquet(added)
+        write_by_day(_unseen(battles, f"{sink}/battles", batch_id), added)
         new = batch.sparkSession.read.schema(battles.schema).parquet(added)
         changes = player_battles(new).groupBy(F.col("player.tag").alias("tag")).agg(
             F.count(F.lit(1)).alias("n_battles"), F.sum(win_flag()).alias("n_wins"), F.sum(loss_flag()).alias("n_losses"),

@@ -57,3 +57,9 @@ def test_late_battles_count(spark, late, scratch):
         F.count(F.lit(1)).alias("n_battles"), F.sum(win_flag()).alias("n_wins"), F.sum(loss_flag()).alias("n_losses"),
         F.coalesce(F.sum("player.trophyChange"), F.lit(0)).alias("trophy_change"), F.max("battle_time").alias("last_battle_time"))
     assert rows(distinct.read_player_activity(spark, sink)) == rows(whole)
+
+
+def test_a_batch_writes_few_files_a_day(spark, scratch):
+    battles = spark.range(600, numPartitions=6).selectExpr("id AS battle_key", "date_add(DATE'2025-03-01', int(id % 3)) AS day")
+    distinct.write_by_day(battles, f"{scratch}/battles")
+    assert len(spark.read.parquet(f"{scratch}/battles").inputFiles()) == 3
