@@ -50,7 +50,8 @@ def _after(ratings: DataFrame, games: DataFrame, day: Column) -> DataFrame:
     aged = F.sqrt(F.pow("deviation", F.lit(2)) + F.date_diff(day, "day") * DAILY_GROWTH ** 2)
     begin = ratings.select("tag", "rating", F.least(aged, F.lit(START_DEVIATION)).alias("deviation"))
     rivals = begin.toDF("rival", "rival_rating", "rival_deviation")
-    known = games.drop("day").join(begin, "tag", "left").join(rivals, "rival", "left").fillna({
+    # every day joins again, and all players' ratings would pass through the driver each time to be broadcast
+    known = games.drop("day").join(begin.hint("merge"), "tag", "left").join(rivals.hint("merge"), "rival", "left").fillna({
         "rating": START_RATING, "rival_rating": START_RATING, "deviation": START_DEVIATION, "rival_deviation": START_DEVIATION})
     weight = 1 / F.sqrt(1 + 3 * (Q * F.col("rival_deviation") / math.pi) ** 2)
     terms = known.withColumn("weight", weight).withColumn(
@@ -61,7 +62,7 @@ def _after(ratings: DataFrame, games: DataFrame, day: Column) -> DataFrame:
     precision = 1 / F.col("deviation") ** 2 + Q ** 2 * F.col("information")
     played = sums.select("tag", (F.col("rating") + Q / precision * F.col("surprise")).alias("rating"), (1 / F.sqrt(precision)).alias("deviation"),
                          day.alias("day"), "n_battles")
-    return ratings.join(played, "tag", "left_anti").unionByName(played)
+    return ratings.join(played.hint("merge"), "tag", "left_anti").unionByName(played)
 
 
 def run_player_period_rating(spark: SparkSession, root: str) -> DataFrame:

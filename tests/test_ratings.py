@@ -6,8 +6,9 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from battlelake.plans.ratings import player_period_rating, ranked_games
+from battlelake.plans.ratings import _after, player_period_rating, ranked_games
 from battlelake.sources import tables
 
 
@@ -51,3 +52,10 @@ def test_ratings_equal_plain_loop(spark, request, folder):
 
 def test_no_games(spark, sf0001):
     assert player_period_rating(tables.battles(spark, sf0001).where("false")).collect() == []
+
+
+def test_no_day_broadcasts_the_ratings(spark):
+    ratings = spark.createDataFrame([], "tag string, rating double, deviation double, day date, n_battles bigint")
+    games = spark.createDataFrame([], "day date, tag string, rival string, score double")
+    after = _after(ratings, games, F.current_date())
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
