@@ -10,6 +10,8 @@ most two players a side).
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +20,26 @@ from battlelake.operators.sequence import hour_bucket, ordered_scan
 from battlelake.plans.battles import distinct_battles, draw_flag, loss_flag, player_battles, win_flag
 from battlelake.sources import tables
 
+ALL_FIELDS = {"name": "name", "crowns": "crowns", "starting_trophies": "startingTrophies", "trophy_change": "trophyChange", "clan": "clan"}
+
+
 def seq_order() -> list[Column]:
     """Order of a player's battles: battle time, then battle key."""
     return [F.col("battle_time"), F.col("battle_key")]
 
 
-def _player_rows(battles: DataFrame) -> DataFrame:
-    """Player-battles of distinct battles with the player's fields at top level."""
-    pb = player_battles(distinct_battles(battles, ["team", "opponent"]))
+def _player_rows(battles: DataFrame, fields: Mapping[str, str] = ALL_FIELDS, card_fields: Sequence[str] = ("id",)) -> DataFrame:
+    """Player-battles of distinct battles with the player's tag and ``fields`` (column name -> field) at top level.
+
+    Only these fields, and of the cards only ``card_fields`` (none: no column ``cards``), take part in the search
+    for distinct battles, which sorts whole records.
+    """
+    wanted = {"tag": "tag", **fields}
+    pb = player_battles(distinct_battles(battles, ["team", "opponent"], card_fields, sorted({"crowns", *wanted.values()})))
+    if card_fields:
+        wanted["cards"] = "cards"
     return pb.select("battle_key", "battle_time", "day", "side", "pos", "result",
-                     F.col("player.tag").alias("tag"), F.col("player.name").alias("name"),
-                     F.col("player.crowns").alias("crowns"), F.col("player.startingTrophies").alias("starting_trophies"),
-                     F.col("player.trophyChange").alias("trophy_change"), F.col("player.clan").alias("clan"),
-                     F.col("player.cards").alias("cards"))
+                     *[F.col(f"player.{field}").alias(name) for name, field in wanted.items()])
 
 
 def appearances(battles: DataFrame) -> DataFrame:
@@ -174,7 +183,7 @@ def deck_change_events(battles: DataFrame) -> DataFrame:
 
 def clan_activity_daily(battles: DataFrame) -> DataFrame:
     """Per (clan, day): most seen clan name, members playing, battles, wins and trophy change."""
-    rows = (_player_rows(battles).where(F.col("clan").isNotNull() & F.col("clan.tag").isNotNull())
+    rows = (_player_rows(battles, {"clan": "clan", "trophy_change": "trophyChange"}, ()).where(F.col("clan").isNotNull() & F.col("clan.tag").isNotNull())
             .withColumn("clan_tag", F.col("clan.tag")).withColumn("clan_name", F.col("clan.name")))
     names = (rows.groupBy("clan_tag", "day", "clan_name").agg(F.count(F.lit(1)).alias("seen"))
              .groupBy("clan_tag", "day")
