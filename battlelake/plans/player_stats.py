@@ -28,7 +28,7 @@ def seq_order() -> list[Column]:
     return [F.col("battle_time"), F.col("battle_key")]
 
 
-def _player_rows(battles: DataFrame, fields: Mapping[str, str] = ALL_FIELDS, card_fields: Sequence[str] = ("id",)) -> DataFrame:
+def _player_rows(battles: DataFrame, fields: Mapping[str, str] = ALL_FIELDS, card_fields: Sequence[str] = ()) -> DataFrame:
     """Player-battles of distinct battles with the player's tag and ``fields`` (column name -> field) at top level.
 
     Only these fields, and of the cards only ``card_fields`` (none: no column ``cards``), take part in the search
@@ -172,7 +172,7 @@ def player_profile_latest(battles: DataFrame) -> DataFrame:
 
 def deck_change_events(battles: DataFrame) -> DataFrame:
     """Per (player, day): battles, deck switches from the previous battle (across days too), distinct decks."""
-    rows = _player_rows(battles).where(non_empty(F.col("cards"))).withColumn("deck", deck_ids(F.col("cards")))
+    rows = _player_rows(battles, {}, ("id",)).where(non_empty(F.col("cards"))).withColumn("deck", deck_ids(F.col("cards")))
     scanned = ordered_scan(rows, "tag", hour_bucket(F.col("battle_time")), seq_order(), previous={"prev_deck": F.col("deck")})
     switch = F.col("prev_exists") & (F.col("prev_deck") != F.col("deck"))
     return (scanned.groupBy("tag", "day").agg(
@@ -183,7 +183,7 @@ def deck_change_events(battles: DataFrame) -> DataFrame:
 
 def clan_activity_daily(battles: DataFrame) -> DataFrame:
     """Per (clan, day): most seen clan name, members playing, battles, wins and trophy change."""
-    rows = (_player_rows(battles, {"clan": "clan", "trophy_change": "trophyChange"}, ()).where(F.col("clan").isNotNull() & F.col("clan.tag").isNotNull())
+    rows = (_player_rows(battles, {"clan": "clan", "trophy_change": "trophyChange"}).where(F.col("clan").isNotNull() & F.col("clan.tag").isNotNull())
             .withColumn("clan_tag", F.col("clan.tag")).withColumn("clan_name", F.col("clan.name")))
     names = (rows.groupBy("clan_tag", "day", "clan_name").agg(F.count(F.lit(1)).alias("seen"))
              .groupBy("clan_tag", "day")
