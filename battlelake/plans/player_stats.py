@@ -55,7 +55,7 @@ def appearances(battles: DataFrame) -> DataFrame:
 
 def player_daily_summary(battles: DataFrame) -> DataFrame:
     """Per (player, UTC day): battles, results, crowns, net trophy change and trophies after the last battle."""
-    rows = _player_rows(battles)
+    rows = _player_rows(battles, {"crowns": "crowns", "starting_trophies": "startingTrophies", "trophy_change": "trophyChange"})
     both = F.col("starting_trophies").isNotNull() & F.col("trophy_change").isNotNull()
     return (rows.groupBy("tag", "day").agg(
         F.count(F.lit(1)).alias("n_battles"), F.sum(win_flag()).cast("long").alias("n_wins"),
