@@ -76,7 +76,7 @@ def player_trophy_progression(battles: DataFrame) -> DataFrame:
 
 def player_sessions(battles: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Play sessions: a new session starts after an idle gap longer than ``gap_minutes``."""
-    rows = _player_rows(battles)
+    rows = _player_rows(battles, {"trophy_change": "trophyChange"})
     bucket = hour_bucket(F.col("battle_time"))
     with_prev = ordered_scan(rows, "tag", bucket, seq_order(), previous={"prev_time": F.col("battle_time")})
     gap = F.unix_micros(F.col("battle_time")) - F.unix_micros(F.col("prev_time"))
