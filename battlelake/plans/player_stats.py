@@ -67,7 +67,7 @@ def player_daily_summary(battles: DataFrame) -> DataFrame:
 
 def player_trophy_progression(battles: DataFrame) -> DataFrame:
     """Each player's ranked battles in order with running trophy change and trophies after each."""
-    rows = _player_rows(battles).where(F.col("trophy_change").isNotNull())
+    rows = _player_rows(battles, {"starting_trophies": "startingTrophies", "trophy_change": "trophyChange"}).where(F.col("trophy_change").isNotNull())
     scanned = ordered_scan(rows, "tag", hour_bucket(F.col("battle_time")), seq_order(),
                            sums={"running_change": F.col("trophy_change")}, index="seq")
     return scanned.select("tag", "battle_key", "battle_time", "seq", "starting_trophies", "trophy_change",
