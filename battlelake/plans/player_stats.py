@@ -92,7 +92,7 @@ def player_sessions(battles: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def player_win_streaks(battles: DataFrame) -> DataFrame:
     """Longest and current winning streak of each player over its battles in order."""
-    rows = _player_rows(battles).withColumn("is_win", F.col("result") == "win")
+    rows = _player_rows(battles, {}).withColumn("is_win", F.col("result") == "win")
     runs = ordered_scan(rows, "tag", hour_bucket(F.col("battle_time")), seq_order(),
                         sums={"run": F.when(F.col("is_win"), 0).otherwise(1)})
     streaks = (runs.where("is_win").groupBy("tag", "run")
