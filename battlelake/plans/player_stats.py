@@ -20,15 +20,12 @@ from battlelake.operators.sequence import hour_bucket, ordered_scan
 from battlelake.plans.battles import distinct_battles, draw_flag, loss_flag, player_battles, win_flag
 from battlelake.sources import tables
 
-ALL_FIELDS = {"name": "name", "crowns": "crowns", "starting_trophies": "startingTrophies", "trophy_change": "trophyChange", "clan": "clan"}
-
-
 def seq_order() -> list[Column]:
     """Order of a player's battles: battle time, then battle key."""
     return [F.col("battle_time"), F.col("battle_key")]
 
 
-def _player_rows(battles: DataFrame, fields: Mapping[str, str] = ALL_FIELDS, card_fields: Sequence[str] = ()) -> DataFrame:
+def _player_rows(battles: DataFrame, fields: Mapping[str, str], card_fields: Sequence[str] = ()) -> DataFrame:
     """Player-battles of distinct battles with the player's tag and ``fields`` (column name -> field) at top level.
 
     Only these fields, and of the cards only ``card_fields`` (none: no column ``cards``), take part in the search
@@ -198,7 +195,7 @@ def clan_activity_daily(battles: DataFrame) -> DataFrame:
 
 def trophy_leaderboard_daily(battles: DataFrame, top: int = 100) -> DataFrame:
     """Daily top ``top`` players by net trophies (ties: more battles, then smaller tag)."""
-    rows = _player_rows(battles)
+    rows = _player_rows(battles, {"name": "name", "trophy_change": "trophyChange"})
     ranked_rows = rows.where(F.col("trophy_change").isNotNull())
     per_tag = ranked_rows.groupBy("day", "tag").agg(
         F.sum("trophy_change").alias("net"), F.count(F.lit(1)).alias("n_battles"))
