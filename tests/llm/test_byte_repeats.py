@@ -51,3 +51,13 @@ def test_removes_what_a_plain_search_removes(spark, monkeypatch, size, block, gr
 
 def test_no_documents(spark):
     assert byte_repeats.remove_repeated_bytes(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_naming_documents_in_many_groups_takes_few_bytes():
+    pick = random.Random(3)
+    pieces = [(n, 0, pick.randbytes(2_000)) for n in range(200)]
+    ids, keys = np.arange(10**12, 10**12 + 200, dtype="<i8"), np.zeros(200, "<i4")
+    rows = [row for row in byte_repeats._snippets(ids, keys, pieces, 50, 20) if "text" in row]
+    named = sum(len(row["doc_keys"]) // 4 for row in rows)
+    assert named > 3_000 and sum(len(row["doc_ids"]) for row in rows) < 2 * named
+    assert {int(i) for row in rows for i in byte_repeats._unpack_ids(row["doc_ids"], len(row["doc_keys"]) // 4)} == set(ids.tolist())
