@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import struct
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from battlelake.llm import bpe, decontaminate, fuzzy_lines, html_text, repeats, simhash, surrogates, toxicity, url_rules, vector_dedup
+from battlelake.session import checkpoint_root
 
 WORDS = [f"{a}{b}" for a in ("al", "be", "co", "du", "em", "fi", "go", "hu") for b in ("ra", "ne", "li", "to", "mu", "sa")]
 DOCS = "doc_id bigint, text string, n int"
@@ -338,3 +340,17 @@ def test_empty_tables(spark):
                 url_rules.judge_urls(spark.createDataFrame([], "page_id bigint, url string"), [("allow", "org/")])):
         assert out.isEmpty()
 
+
+
+def test_lines_take_disk_in_proportion_to_the_text(spark):
+    """Unlike lines that share a pair of long words aren't compared with each other, and tables of passing use go."""
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(checkpoint_root(spark)) for name in names)
+
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20_000)]
+    texts = [" ".join([*pick.choices(words, k=30), "extraordinarily", "incomprehensible", *pick.choices(words, k=30)]) for _ in range(1500)]
+    before = stored()
+    out = fuzzy_lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert out.where("n_removed > 0").isEmpty()
+    assert stored() - before < 0.8 * sum(map(len, texts))
